@@ -67,7 +67,11 @@ def line_terms(value: Column | str = "value") -> Column:
     """
     v = _col(value)
     pieces = F.split(v, TERM_SEPARATOR, -1)
-    return F.when(has_content(v), F.slice(pieces, 2, F.size(pieces))).otherwise(F.array().cast("array<string>"))
+    # The empty case slices the same array, so the result keeps its
+    # "elements never NULL" type and exploded terms are never NULL either.
+    return F.when(has_content(v), F.slice(pieces, 2, F.size(pieces))).otherwise(
+        F.slice(pieces, 1, 0)
+    )
 
 
 def is_entity(term: Column | str = "term") -> Column:

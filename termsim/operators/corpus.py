@@ -49,20 +49,32 @@ def parse_documents(lines: DataFrame) -> DataFrame:
     )
 
 
+def _parsed(lines: DataFrame) -> DataFrame:
+    """``(doc_id, terms, n_terms)`` per line, computed before any explode.
+
+    Everything derived from the line text must be computed here, below the
+    explode: an expression over ``value`` evaluated after it would make
+    Spark carry the whole line along with every one of its terms, which is
+    quadratic in the line length.
+    """
+    return lines.select(
+        doc_id("value").alias("doc_id"),
+        line_terms("value").alias("terms"),
+    ).select("doc_id", "terms", F.size("terms").alias("n_terms"))
+
+
 def explode_terms(lines: DataFrame) -> DataFrame:
     """One ``(doc_id, term)`` row per term occurrence.
 
     Repeated terms and repeated lines give repeated rows; ``''`` terms are
     rows; blank and id-only lines give none.
     """
-    # explode_outer keeps Catalyst from inferring a size(...) > 0 filter that
-    # would evaluate the tokenizer a second time; empty lines give a NULL
-    # term, which the filter drops.
+    # explode_outer keeps Catalyst from inferring a size(terms) > 0 filter
+    # that would run the tokenizer a second time; lines without terms give
+    # one NULL term, which the filter drops.
     return (
-        lines.select(
-            doc_id("value").alias("doc_id"),
-            F.explode_outer(line_terms("value")).alias("term"),
-        )
+        _parsed(lines)
+        .select("doc_id", F.explode_outer("terms").alias("term"))
         .where(F.col("term").isNotNull())
     )
 
@@ -76,21 +88,29 @@ def counts_with_lengths(lines: DataFrame, keep: TermPredicate | None = None) ->
     others are ordinary term counts. ``keep`` restricts which terms get count
     rows; lengths always count every term.
     """
-    tokens = lines.select(
-        doc_id("value").alias("doc_id"),
-        F.size(line_terms("value")).alias("n_terms"),
-        F.explode(
-            F.concat(F.array(F.lit(LENGTH_MARKER)), line_terms("value"))
-        ).alias("term"),
+    tokens = _parsed(lines).select(
+        "doc_id",
+        "n_terms",
+        # Never empty (the marker is always there) and never NULL.
+        F.explode(F.concat(F.array(F.lit(LENGTH_MARKER)), F.col("terms"))).alias("term"),
     )
     marker = F.col("term") == F.lit(LENGTH_MARKER)
     if keep is not None:
         tokens = tokens.where(marker | keep(F.col("term")))
-    return tokens.groupBy("doc_id", "term").agg(
-        F.sum(F.when(marker, F.col("n_terms")).otherwise(F.lit(1))).alias("term_count"),
-        # An aggregate, not a grouping key: a filter on it stays above the
-        # shuffle, so both readers of this result share one exchange.
-        F.max(marker).alias("is_length"),
+    # One signed sum carries both kinds of row: term rows count up from 1,
+    # length rows count down from 0. Every reader needs this one aggregate,
+    # so column pruning cannot give readers different shuffles, and all of
+    # them share the single tokenizing pass.
+    signed = F.when(marker, -F.col("n_terms").cast("long")).otherwise(F.lit(1).cast("long"))
+    return (
+        tokens.groupBy("doc_id", "term")
+        .agg(F.sum(signed).alias("signed_count"))
+        .select(
+            "doc_id",
+            "term",
+            F.abs("signed_count").alias("term_count"),
+            (F.col("signed_count") <= 0).alias("is_length"),
+        )
     )
 
 
@@ -114,12 +134,9 @@ def doc_lengths(lines: DataFrame) -> DataFrame:
     are shuffled. Documents without any term give no row.
     """
     return (
-        lines.select(
-            doc_id("value").alias("doc_id"),
-            F.size(line_terms("value")).cast("long").alias("n_terms"),
-        )
+        _parsed(lines)
         .groupBy("doc_id")
-        .agg(F.sum("n_terms").alias("doc_len"))
+        .agg(F.sum(F.col("n_terms").cast("long")).alias("doc_len"))
         .where(F.col("doc_len") > 0)
     )
 

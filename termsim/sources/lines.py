@@ -112,6 +112,20 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return df
 
 
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Give an input with fewer splits than cores one partition per core.
+
+    A small Parquet file has as many splits as row groups, sometimes fewer
+    than the cores, and tokenizing is the costliest step. Only then is the
+    input spread round-robin; a large input already has far more splits
+    than cores and is left as it is, so no extra shuffle is added at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_corpus_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The landed ``corpus_lines`` table, checked against its declared schema."""
-    return read_table(spark, tables_dir, "corpus_lines")
+    return spread_small_input(read_table(spark, tables_dir, "corpus_lines"))
