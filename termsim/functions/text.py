@@ -113,7 +113,7 @@ def nominal_date(file_name: Column | str = "file_name") -> Column:
     NULL when the segment is missing or is not a valid calendar date.
     """
     raw = F.regexp_extract(_col(file_name), r"/dt=(\d{4}-\d{2}-\d{2})/", 1)
-    return F.when(raw != "", F.try_to_date(raw, F.lit("yyyy-MM-dd")))
+    return F.when(raw != "", F.try_to_date(raw, "yyyy-MM-dd"))
 
 
 def utc_date(ts: Column | str) -> Column:

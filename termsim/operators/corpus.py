@@ -117,13 +117,14 @@ def counts_with_lengths(lines: DataFrame, keep: TermPredicate | None = None) ->
 def term_counts(lines: DataFrame, keep: TermPredicate | None = None) -> DataFrame:
     """``(doc_id, term, term_count)``: occurrences of each term in each document.
 
-    Lines sharing a ``doc_id`` form one document.
+    Lines sharing a ``doc_id`` form one document. Built on
+    ``counts_with_lengths`` so that reports reading the counts several times
+    still tokenize the corpus once.
     """
     return (
-        explode_terms(lines)
-        .where(keep(F.col("term")) if keep is not None else F.lit(True))
-        .groupBy("doc_id", "term")
-        .agg(F.count(F.lit(1)).alias("term_count"))
+        counts_with_lengths(lines, keep)
+        .where(~F.col("is_length"))
+        .select("doc_id", "term", "term_count")
     )
 
 
