@@ -25,8 +25,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from termsim.operators.corpus import TermPredicate, corpus_size
-from termsim.operators.weights import candidate_filter, tf_parts
+from termsim.operators.corpus import TermPredicate, corpus_size, counts_with_lengths
+from termsim.operators.weights import candidate_filter, split_counts
 
 
 # Scores are rounded to this many decimal places. Sums of the same numbers in
@@ -47,7 +47,16 @@ def rank_terms(scores: DataFrame, score: str = "similarity") -> DataFrame:
 
 def _scored(lines: DataFrame, query: str, keep: TermPredicate) -> DataFrame:
     """Per-candidate dot product, norms and similarity to the query."""
-    pairs, docs = tf_parts(lines, keep, query)
+    return scores_from_counts(counts_with_lengths(lines, keep), corpus_size(lines), query)
+
+
+def scores_from_counts(counted: DataFrame, size: DataFrame, query: str) -> DataFrame:
+    """Scores from counted rows ``(doc_id, term, term_count, is_length)``.
+
+    ``size`` is the one-row line count ``(n_docs)``. Used for a whole
+    corpus and for counts accumulated batch by batch alike.
+    """
+    pairs, docs = split_counts(counted, query)
     tf = pairs.join(docs, "doc_id").select(
         "term",
         (F.col("term_count") / F.col("doc_len")).alias("tf"),
@@ -68,7 +77,7 @@ def _scored(lines: DataFrame, query: str, keep: TermPredicate) -> DataFrame:
             F.sum(q_tf * q_tf).alias("q_tf_sq"),
         )
         .where(F.col("q_doc_freq") > 0)
-        .crossJoin(corpus_size(lines))
+        .crossJoin(size)
     )
     idf_t = F.log10(F.col("n_docs") / F.col("doc_freq"))
     idf_q = F.log10(F.col("n_docs") / F.col("q_doc_freq"))

@@ -57,7 +57,11 @@ def tf_parts(
     least one term, ``(doc_id, doc_len)``, plus ``q_count`` (the query's
     occurrences, NULL where absent) when ``query`` is given.
     """
-    counted = counts_with_lengths(lines, keep)
+    return split_counts(counts_with_lengths(lines, keep), query)
+
+
+def split_counts(counted: DataFrame, query: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """Split ``(doc_id, term, term_count, is_length)`` rows into pairs and documents."""
     per_doc = [F.sum(F.when(F.col("is_length"), F.col("term_count"))).alias("doc_len")]
     if query is not None:
         per_doc.append(
