@@ -51,9 +51,7 @@ def approx_top_terms(lines: DataFrame, phi: float = 0.001) -> DataFrame:
     counts = term_counts(lines).groupBy("term").agg(
         F.sum("term_count").alias("occurrences")
     )
-    total = counts.agg(F.sum("occurrences").alias("total"))
-    return (
-        counts.crossJoin(F.broadcast(total))
-        .where(F.col("occurrences") >= F.lit(phi) * F.col("total"))
-        .select("term", F.col("occurrences").cast("double").alias("occurrences_estimate"))
+    total = counts.agg(F.sum("occurrences")).scalar()
+    return counts.where(F.col("occurrences") >= F.lit(phi) * total).select(
+        "term", F.col("occurrences").cast("double").alias("occurrences_estimate")
     )

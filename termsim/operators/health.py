@@ -4,7 +4,7 @@ These summarise a corpus for sizing, monitoring and fixing problems
 upstream. All of them are aggregations (per line, per file, per term or per
 document), each with a map-side partial step, so a hot document or a hot
 term is pre-reduced on every executor before anything is shuffled. Totals
-are one-row aggregates, which are safe to cross-join.
+are global aggregates read as scalar subqueries, so nothing is joined.
 """
 
 from __future__ import annotations
@@ -47,43 +47,41 @@ def corpus_statistics(lines: DataFrame) -> DataFrame:
     pairs = counted.where(~F.col("is_length"))
     entity = is_entity("term")
     pair_totals = pairs.agg(
-        F.count(F.lit(1)).alias("n_pairs"),
-        F.sum("term_count").alias("n_tokens"),
-        F.count(F.when(entity, F.lit(1))).alias("n_entity_pairs"),
-    )
+        F.struct(
+            F.count(F.lit(1)).alias("n_pairs"),
+            F.coalesce(F.sum("term_count"), F.lit(0)).cast("long").alias("n_tokens"),
+            F.count(F.when(entity, F.lit(1))).alias("n_entity_pairs"),
+        )
+    ).scalar()
     term_totals = (
         pairs.select("term").distinct()
         .agg(
-            F.count(F.lit(1)).alias("n_terms"),
-            F.count(F.when(entity, F.lit(1))).alias("n_entity_terms"),
+            F.struct(
+                F.count(F.lit(1)).alias("n_terms"),
+                F.count(F.when(entity, F.lit(1))).alias("n_entity_terms"),
+            )
         )
-    )
-    doc_totals = (
+    ).scalar()
+    n_docs = (
         counted.where(F.col("is_length"))
         .groupBy("doc_id")
         .agg(F.sum("term_count").alias("doc_len"))
         .where(F.col("doc_len") > 0)
-        .agg(F.count(F.lit(1)).alias("n_docs"))
-    )
-    row_totals = (
-        corpus_size(lines)
-        .withColumnRenamed("n_docs", "n_lines")
-        .crossJoin(lines.distinct().agg(F.count(F.lit(1)).alias("n_distinct_rows")))
-    )
-    return (
-        row_totals.crossJoin(doc_totals)
-        .crossJoin(pair_totals)
-        .crossJoin(term_totals)
-        .select(
-            "n_lines",
-            "n_docs",
-            F.coalesce(F.col("n_tokens"), F.lit(0)).cast("long").alias("n_tokens"),
-            "n_terms",
-            "n_pairs",
-            "n_entity_terms",
-            "n_entity_pairs",
-            (F.col("n_lines") - F.col("n_distinct_rows")).alias("n_repeated_rows"),
-        )
+        .agg(F.count(F.lit(1)))
+    ).scalar()
+    n_lines = corpus_size(lines).select("n_docs").scalar()
+    n_distinct = lines.distinct().agg(F.count(F.lit(1))).scalar()
+    # Each total is a scalar subquery over a global aggregate; the one
+    # output row is assembled without joining anything.
+    return lines.sparkSession.range(1).select(
+        n_lines.alias("n_lines"),
+        n_docs.alias("n_docs"),
+        pair_totals["n_tokens"].alias("n_tokens"),
+        term_totals["n_terms"].alias("n_terms"),
+        pair_totals["n_pairs"].alias("n_pairs"),
+        term_totals["n_entity_terms"].alias("n_entity_terms"),
+        pair_totals["n_entity_pairs"].alias("n_entity_pairs"),
+        (n_lines - n_distinct).alias("n_repeated_rows"),
     )
 
 

@@ -11,8 +11,9 @@ similarity ranking without building a query-by-candidate product:
 4. a ranking continues past those co-occurring candidates with 0.0 scores
    (candidates sharing no document, by term) and then NULL scores (zero
    vectors, by term). Only the ``k + 10`` smallest candidates of each kind
-   can ever be needed, so those two short lists are attached to every query
-   (bounded broadcasts) instead of every candidate.
+   can ever be needed, so those two short lists (one bounded array, computed
+   once as a scalar subquery) are unnested for every query, instead of
+   pairing every query with every candidate.
 """
 
 from __future__ import annotations
@@ -27,8 +28,8 @@ from termsim.operators.similarity import rounded_score
 from termsim.operators.weights import tf_parts
 
 
-def _idf(df_col: str) -> F.Column:
-    return F.log10(F.col("n_docs") / F.col(df_col))
+def _idf(df_col: str, n_docs: F.Column) -> F.Column:
+    return F.log10(n_docs / F.col(df_col))
 
 
 def query_candidate_scores(lines: DataFrame, queries: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -47,7 +48,7 @@ def query_candidate_scores(lines: DataFrame, queries: DataFrame) -> tuple[DataFr
     tf = pairs.join(docs, "doc_id").select(
         "doc_id", "term", (F.col("term_count") / F.col("doc_len")).alias("tf")
     )
-    size = F.broadcast(corpus_size(lines))
+    n_docs = corpus_size(lines).select("n_docs").scalar()
     ent = tf.where(is_entity("term"))
     qtf = tf.join(qset, "term").select(
         "doc_id", F.col("term").alias("query_term"), F.col("tf").alias("q_tf")
@@ -60,11 +61,10 @@ def query_candidate_scores(lines: DataFrame, queries: DataFrame) -> tuple[DataFr
                 F.count(F.lit(1)).alias(f"{prefix}df"),
                 F.sum(F.col(value) * F.col(value)).alias(f"{prefix}sq"),
             )
-            .crossJoin(size)
             .select(
                 key,
-                (_idf(f"{prefix}df") * F.sqrt(f"{prefix}sq")).alias(f"{prefix}norm"),
-                _idf(f"{prefix}df").alias(f"{prefix}idf"),
+                (_idf(f"{prefix}df", n_docs) * F.sqrt(f"{prefix}sq")).alias(f"{prefix}norm"),
+                _idf(f"{prefix}df", n_docs).alias(f"{prefix}idf"),
             )
         )
 
@@ -123,15 +123,15 @@ def top_k_answers(
     q_zero = scores.where(F.col("query_term") == F.col("term")).select(
         "query_term", F.col("similarity").isNull().alias("q_zero")
     )
+    fill_terms = (
+        zeros.withColumn("null_fill", F.lit(False))
+        .unionByName(nulls.withColumn("null_fill", F.lit(True)))
+        .agg(F.collect_list(F.struct("term", "null_fill")))
+        .scalar()
+    )
     filler = (
         queries_found.join(q_zero, "query_term")
-        .crossJoin(
-            F.broadcast(
-                zeros.withColumn("null_fill", F.lit(False)).unionByName(
-                    nulls.withColumn("null_fill", F.lit(True))
-                )
-            )
-        )
+        .select("query_term", "q_zero", F.inline(fill_terms))
         .select(
             "query_term",
             "term",
@@ -184,8 +184,8 @@ def request_validation(lines: DataFrame, requests: DataFrame) -> DataFrame:
         .join(asked, "term", "left_semi")
         .groupBy("term")
         .agg(F.count(F.lit(1)).alias("doc_freq"))
-        .crossJoin(F.broadcast(corpus_size(lines)))
     )
+    n_docs = corpus_size(lines).select("n_docs").scalar()
     q = F.col("query_term")
     joined = requests.join(df, requests["query_term"] == df["term"], "left")
     return joined.select(
@@ -195,7 +195,7 @@ def request_validation(lines: DataFrame, requests: DataFrame) -> DataFrame:
         .when(q == "", F.lit("empty"))
         .when(strip_whitespace(q) != q, F.lit("padded"))
         .when(F.col("doc_freq").isNull(), F.lit("absent"))
-        .when(F.col("doc_freq") == F.col("n_docs"), F.lit("zero_vector"))
+        .when(F.col("doc_freq") == n_docs, F.lit("zero_vector"))
         .otherwise(F.lit("ok"))
         .alias("status"),
         F.when(q.isNotNull(), is_entity(q)).alias("is_entity"),
@@ -280,6 +280,7 @@ def label_pair_similarity(lines: DataFrame, labels: DataFrame) -> DataFrame:
         .distinct()
     )
     pairs, docs = tf_parts(lines)
+    n_docs = corpus_size(lines).select("n_docs").scalar()
     tf = (
         pairs.join(terms, "term", "left_semi")
         .join(docs, "doc_id")
@@ -288,8 +289,11 @@ def label_pair_similarity(lines: DataFrame, labels: DataFrame) -> DataFrame:
     stats = (
         tf.groupBy("term")
         .agg(F.count(F.lit(1)).alias("df"), F.sum(F.col("tf") * F.col("tf")).alias("sq"))
-        .crossJoin(F.broadcast(corpus_size(lines)))
-        .select("term", _idf("df").alias("idf"), (_idf("df") * F.sqrt("sq")).alias("norm"))
+        .select(
+            "term",
+            _idf("df", n_docs).alias("idf"),
+            (_idf("df", n_docs) * F.sqrt("sq")).alias("norm"),
+        )
     )
     a = tf.select(F.col("term").alias("term_a"), "doc_id", F.col("tf").alias("tf_a"))
     b = tf.select(F.col("term").alias("term_b"), "doc_id", F.col("tf").alias("tf_b"))

@@ -67,24 +67,23 @@ def scores_from_counts(counted: DataFrame, size: DataFrame, query: str) -> DataF
         F.sum(F.col("tf") * F.col("tf")).alias("tf_sq"),
         F.sum(F.col("tf") * F.col("q_tf")).alias("tf_dot_q"),
     )
-    # The query's own sums come from the one-row-per-document table: a
-    # global aggregate whose single row is safe to broadcast. It has no row
-    # when the query occurs nowhere, and then the ranking is empty.
+    # The query's own sums come from the one-row-per-document table, as a
+    # scalar subquery over a global aggregate.
     q_tf = F.col("q_count") / F.col("doc_len")
-    q = (
-        docs.agg(
-            F.count("q_count").alias("q_doc_freq"),
-            F.sum(q_tf * q_tf).alias("q_tf_sq"),
-        )
-        .where(F.col("q_doc_freq") > 0)
-        .crossJoin(size)
-    )
-    idf_t = F.log10(F.col("n_docs") / F.col("doc_freq"))
-    idf_q = F.log10(F.col("n_docs") / F.col("q_doc_freq"))
+    q = docs.agg(
+        F.struct(
+            F.count("q_count").alias("df"), F.sum(q_tf * q_tf).alias("tf_sq")
+        ).alias("q")
+    ).scalar()
+    n_docs = size.select("n_docs").scalar()
+    idf_t = F.log10(n_docs / F.col("doc_freq"))
+    idf_q = F.log10(n_docs / q["df"])
     norm_t = idf_t * F.sqrt("tf_sq")
-    norm_q = idf_q * F.sqrt("q_tf_sq")
+    norm_q = idf_q * F.sqrt(q["tf_sq"])
     dot = idf_t * idf_q * F.col("tf_dot_q")
-    return stats.crossJoin(F.broadcast(q)).select(
+    # Both scalars are computed once; a query found nowhere has df 0, and
+    # then the ranking is empty.
+    return stats.where(q["df"] > 0).select(
         "term",
         dot.alias("dot"),
         norm_t.alias("norm"),

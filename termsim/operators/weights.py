@@ -105,13 +105,11 @@ def inverse_doc_frequency(lines: DataFrame, keep: TermPredicate | None = None) -
 def with_idf(doc_freq: DataFrame, size: DataFrame) -> DataFrame:
     """Attach ``idf`` to a ``(term, doc_freq)`` table, given the one-row size.
 
-    The size table has exactly one row, so broadcasting it is always safe.
+    The line count enters as a scalar subquery: computed once, no join, and
+    no inflated size estimate that could mislead the join planner.
     """
-    return (
-        doc_freq.crossJoin(F.broadcast(size))
-        .withColumn("idf", F.log10(F.col("n_docs") / F.col("doc_freq")))
-        .drop("n_docs")
-    )
+    n_docs = size.select("n_docs").scalar()
+    return doc_freq.withColumn("idf", F.log10(n_docs / F.col("doc_freq")))
 
 
 def tfidf(lines: DataFrame, keep: TermPredicate | None = None) -> DataFrame:
@@ -120,10 +118,13 @@ def tfidf(lines: DataFrame, keep: TermPredicate | None = None) -> DataFrame:
     ``keep`` filters whole terms after weighting over all terms, so document
     lengths and document frequencies are those of the full corpus.
     Weights of 0.0 (terms in as many documents as there are lines) are kept.
+    Document frequencies are counted from the per-document counts directly,
+    so the length join runs once.
     """
-    tf = term_frequency(lines, keep)
-    df = tf.groupBy("term").agg(F.count(F.lit(1)).alias("doc_freq"))
+    pairs, docs = tf_parts(lines, keep)
+    df = pairs.groupBy("term").agg(F.count(F.lit(1)).alias("doc_freq"))
     idf = with_idf(df, corpus_size(lines))
+    tf = pairs.join(docs, "doc_id").withColumn("tf", F.col("term_count") / F.col("doc_len"))
     return tf.join(idf, "term").select(
         "term", "doc_id", (F.col("tf") * F.col("idf")).alias("tfidf")
     )
@@ -200,13 +201,16 @@ def posting_lists(
     Its size is the term's document frequency, up to ``block_size`` per row;
     a more frequent term is cut into several rows.
     """
+    pairs, docs = tf_parts(lines, keep)
+    tf = pairs.join(docs, "doc_id").withColumn("tf", F.col("term_count") / F.col("doc_len"))
     return nest_in_blocks(
-        term_frequency(lines, keep),
+        tf,
         key="term",
         member=F.struct("doc_id", "tf"),
         member_key="doc_id",
         out="postings",
         block_size=block_size,
+        sizes=pairs.groupBy("term").agg(F.count(F.lit(1)).alias("_group_size")),
     )
 
 
