@@ -8,6 +8,7 @@ import pytest
 from conftest import assert_same_rows, data_root, duck, duck_rows, spark_rows
 
 from termsim.plans import corpus_health as H
+from termsim.plans.common import SQL_PARSED, SQL_TOKENS, with_ctes
 
 JOBS = [
     ("corpus_statistics", H.corpus_statistics, H.CORPUS_STATISTICS_SQL),
@@ -39,8 +40,7 @@ def test_doc_length_quantiles_within_rank_error(spark, landing):
     lengths = sorted(
         r[0]
         for r in con.execute(
-            "WITH " + H.SQL_PARSED.strip() + ", " + H.SQL_TOKENS.strip()
-            + " SELECT count(*) FROM tokens GROUP BY doc_id"
+            with_ctes(SQL_PARSED, SQL_TOKENS) + " SELECT count(*) FROM tokens GROUP BY doc_id"
         ).fetchall()
     )
     n = len(lengths)
