@@ -90,3 +90,10 @@ SELECT e.term,
   coalesce(m.lookalike_occurrences, 0)::BIGINT AS lookalike_occurrences
 FROM ents e LEFT JOIN m USING (term)
 """
+
+
+def term_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Entity terms in 50 clusters by their normalised TF-IDF document vectors."""
+    from termsim.operators.clustering import term_clusters as cluster
+
+    return cluster(read_corpus_lines(spark, tables_dir), 50)
