@@ -19,6 +19,7 @@ from termsim.operators.similarity import dot_products, rank_terms, similar_terms
 from termsim.operators.weights import (
     candidate_vocabulary,
     entity_weights,
+    filter_terms,
     inverse_doc_frequency,
     posting_lists,
     query_vector,
@@ -39,6 +40,7 @@ __all__ = [
     "dot_products",
     "entity_weights",
     "explode_terms",
+    "filter_terms",
     "inverse_doc_frequency",
     "parse_documents",
     "posting_lists",

@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from termsim.functions.text import entity_kind, is_entity
+from termsim.functions.text import ENTITY_PATTERN, entity_kind, is_entity
 from termsim.operators.corpus import (
     TermPredicate,
     corpus_size,
@@ -45,6 +45,17 @@ def candidate_filter(query: str | None = None) -> TermPredicate:
     return keep
 
 
+def filter_terms(
+    df: DataFrame, query: str | None = None, pattern: str = ENTITY_PATTERN
+) -> DataFrame:
+    """Rows whose ``term`` fully matches ``pattern`` (an anchored Java regex),
+    plus rows of the query term itself, matched literally."""
+    keep = F.col("term").rlike(pattern)
+    if query is not None:
+        keep = keep | (F.col("term") == F.lit(query))
+    return df.where(keep)
+
+
 def tf_parts(
     lines: DataFrame,
     keep: TermPredicate | None = None,

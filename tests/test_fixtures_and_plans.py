@@ -129,3 +129,14 @@ def test_flagship_tokenizes_once_and_stays_in_the_jvm(spark):
     assert "EvalPython" not in plan
     assert "NestedLoopJoin" not in plan
     assert "CartesianProduct" not in plan
+
+
+def test_filter_terms_keeps_entities_and_literal_query(spark):
+    from termsim.operators.weights import filter_terms
+
+    terms = ["gene_egfr+_gene", "gene_egfr+_gene,", "data", "dis_x_dis", "gene_egfrr_gene"]
+    df = spark.createDataFrame([(t,) for t in terms], "term string")
+    kept = [r.term for r in filter_terms(df, "gene_egfr+_gene,").collect()]
+    assert kept == ["gene_egfr+_gene", "gene_egfr+_gene,", "dis_x_dis", "gene_egfrr_gene"]
+    kept = [r.term for r in filter_terms(df, "data", pattern=r"\Adis_.*\z").collect()]
+    assert kept == ["data", "dis_x_dis"]
