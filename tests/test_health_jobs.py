@@ -1,4 +1,4 @@
-"""Corpus statistics and quality reports equal their reference SQL."""
+"""Corpus statistics and quality reports equal their SQL statement."""
 
 from __future__ import annotations
 
@@ -25,7 +25,7 @@ JOBS = [
 
 @pytest.mark.parametrize("landing", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name,job,sql", JOBS, ids=[j[0] for j in JOBS])
-def test_job_matches_reference_sql(spark, landing, name, job, sql):
+def test_job_matches_sql(spark, landing, name, job, sql):
     tables_dir = os.path.join(data_root(), landing)
     actual = spark_rows(job(spark, tables_dir))
     expected = duck_rows(duck(tables_dir), sql)

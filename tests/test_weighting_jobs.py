@@ -1,4 +1,4 @@
-"""Every weighting job equals its reference SQL on small and odd landings."""
+"""Every weighting job equals its SQL statement on small and odd landings."""
 
 from __future__ import annotations
 
@@ -36,7 +36,7 @@ LANDINGS = ["sf0.001", "odd"]
 
 @pytest.mark.parametrize("landing", LANDINGS)
 @pytest.mark.parametrize("name,job,sql", JOBS, ids=[j[0] for j in JOBS])
-def test_job_matches_reference_sql(spark, landing, name, job, sql):
+def test_job_matches_sql(spark, landing, name, job, sql):
     tables_dir = os.path.join(data_root(), landing)
     actual = spark_rows(job(spark, tables_dir))
     expected = duck_rows(duck(tables_dir), sql)
