@@ -45,6 +45,12 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def query_term(query: Column | str) -> Column:
+    """A query term as a column: a literal string, matched exactly (never as
+    a pattern), or a column such as a scalar subquery that picks the term."""
+    return query if isinstance(query, Column) else F.lit(query)
+
+
 def doc_id(value: Column | str = "value") -> Column:
     """The document id of a line: its first run of non-whitespace, else ''.
 

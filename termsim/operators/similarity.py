@@ -45,12 +45,12 @@ def rank_terms(scores: DataFrame, score: str = "similarity") -> DataFrame:
     return scores.orderBy(F.desc_nulls_last(score), F.asc("term"))
 
 
-def _scored(lines: DataFrame, query: str, keep: TermPredicate) -> DataFrame:
+def _scored(lines: DataFrame, query: Column | str, keep: TermPredicate) -> DataFrame:
     """Per-candidate dot product, norms and similarity to the query."""
     return scores_from_counts(counts_with_lengths(lines, keep), corpus_size(lines), query)
 
 
-def scores_from_counts(counted: DataFrame, size: DataFrame, query: str) -> DataFrame:
+def scores_from_counts(counted: DataFrame, size: DataFrame, query: Column | str) -> DataFrame:
     """Scores from counted rows ``(doc_id, term, term_count, is_length)``.
 
     ``size`` is the one-row line count ``(n_docs)``. Used for a whole
@@ -92,7 +92,7 @@ def scores_from_counts(counted: DataFrame, size: DataFrame, query: str) -> DataF
     )
 
 
-def dot_products(lines: DataFrame, query: str, keep: TermPredicate | None = None) -> DataFrame:
+def dot_products(lines: DataFrame, query: Column | str, keep: TermPredicate | None = None) -> DataFrame:
     """``(term, dot)``: each candidate's dot product with the query vector.
 
     Candidates are entity terms and the query unless ``keep`` says
@@ -104,14 +104,14 @@ def dot_products(lines: DataFrame, query: str, keep: TermPredicate | None = None
 
 
 def similarity_scores(
-    lines: DataFrame, query: str, keep: TermPredicate | None = None
+    lines: DataFrame, query: Column | str, keep: TermPredicate | None = None
 ) -> DataFrame:
     """``(similarity, term)`` for every candidate, unordered."""
     keep = keep or candidate_filter(query)
     return _scored(lines, query, keep).select("similarity", "term")
 
 
-def similar_terms(lines: DataFrame, query: str, keep: TermPredicate | None = None) -> DataFrame:
+def similar_terms(lines: DataFrame, query: Column | str, keep: TermPredicate | None = None) -> DataFrame:
     """Rank entity terms (and the query itself) by cosine similarity to ``query``.
 
     ``lines`` is any DataFrame with a ``value`` column of corpus lines. The

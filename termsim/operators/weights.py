@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from termsim.functions.text import ENTITY_PATTERN, entity_kind, is_entity
+from termsim.functions.text import ENTITY_PATTERN, entity_kind, is_entity, query_term
 from termsim.operators.corpus import (
     TermPredicate,
     corpus_size,
@@ -30,7 +30,7 @@ from termsim.operators.corpus import (
 from termsim.operators.nesting import DEFAULT_BLOCK_SIZE, nest_in_blocks
 
 
-def candidate_filter(query: str | None = None) -> TermPredicate:
+def candidate_filter(query: Column | str | None = None) -> TermPredicate:
     """Keep entity terms, and the query term itself whether entity or not.
 
     The query is compared by equality, never spliced into a pattern, so a
@@ -40,26 +40,26 @@ def candidate_filter(query: str | None = None) -> TermPredicate:
     def keep(term: Column) -> Column:
         if query is None:
             return is_entity(term)
-        return is_entity(term) | (term == F.lit(query))
+        return is_entity(term) | (term == query_term(query))
 
     return keep
 
 
 def filter_terms(
-    df: DataFrame, query: str | None = None, pattern: str = ENTITY_PATTERN
+    df: DataFrame, query: Column | str | None = None, pattern: str = ENTITY_PATTERN
 ) -> DataFrame:
     """Rows whose ``term`` fully matches ``pattern`` (an anchored Java regex),
     plus rows of the query term itself, matched literally."""
     keep = F.col("term").rlike(pattern)
     if query is not None:
-        keep = keep | (F.col("term") == F.lit(query))
+        keep = keep | (F.col("term") == query_term(query))
     return df.where(keep)
 
 
 def tf_parts(
     lines: DataFrame,
     keep: TermPredicate | None = None,
-    query: str | None = None,
+    query: Column | str | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """The two halves of a tf computation, from one tokenized scan.
 
@@ -71,14 +71,14 @@ def tf_parts(
     return split_counts(counts_with_lengths(lines, keep), query)
 
 
-def split_counts(counted: DataFrame, query: str | None = None) -> tuple[DataFrame, DataFrame]:
+def split_counts(counted: DataFrame, query: Column | str | None = None) -> tuple[DataFrame, DataFrame]:
     """Split ``(doc_id, term, term_count, is_length)`` rows into pairs and documents."""
     per_doc = [F.sum(F.when(F.col("is_length"), F.col("term_count"))).alias("doc_len")]
     if query is not None:
         per_doc.append(
             F.max(
                 F.when(
-                    ~F.col("is_length") & (F.col("term") == F.lit(query)),
+                    ~F.col("is_length") & (F.col("term") == query_term(query)),
                     F.col("term_count"),
                 )
             ).alias("q_count")
@@ -91,7 +91,7 @@ def split_counts(counted: DataFrame, query: str | None = None) -> tuple[DataFram
 def term_frequency(
     lines: DataFrame,
     keep: TermPredicate | None = None,
-    query: str | None = None,
+    query: Column | str | None = None,
 ) -> DataFrame:
     """``(doc_id, term, term_count, doc_len, tf)`` for every occurring pair.
 
@@ -155,20 +155,20 @@ def tfidf_from_counts(counted: DataFrame, size: DataFrame) -> DataFrame:
     )
 
 
-def entity_weights(lines: DataFrame, query: str | None = None) -> DataFrame:
+def entity_weights(lines: DataFrame, query: Column | str | None = None) -> DataFrame:
     """TF-IDF weights of entity terms and of the query term only."""
     return tfidf(lines, candidate_filter(query))
 
 
-def query_vector(lines: DataFrame, query: str) -> DataFrame:
+def query_vector(lines: DataFrame, query: Column | str) -> DataFrame:
     """``(doc_id, q_weight)``: the query term's weight in each document it is in."""
     return (
-        tfidf(lines, lambda t: t == F.lit(query))
+        tfidf(lines, lambda t: t == query_term(query))
         .select("doc_id", F.col("tfidf").alias("q_weight"))
     )
 
 
-def candidate_vocabulary(lines: DataFrame, query: str | None = None) -> DataFrame:
+def candidate_vocabulary(lines: DataFrame, query: Column | str | None = None) -> DataFrame:
     """``(term, kind)``: distinct entity terms of the corpus, plus the query.
 
     ``kind`` is 'gene' or 'dis', NULL for a non-entity query term. The query
