@@ -70,7 +70,12 @@ def corpus_statistics(lines: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)))
     ).scalar()
     n_lines = corpus_size(lines).select("n_docs").scalar()
-    n_distinct = lines.distinct().agg(F.count(F.lit(1))).scalar()
+    # Landed rows that agree on (file_name, line_no) are copies of each
+    # other, so distinct rows are counted on those two small columns and the
+    # line text is never shuffled; other line sources compare whole rows.
+    key = ["file_name", "line_no"]
+    rows = lines.select(*key) if set(key) <= set(lines.columns) else lines
+    n_distinct = rows.distinct().agg(F.count(F.lit(1))).scalar()
     # Each total is a scalar subquery over a global aggregate; the one
     # output row is assembled without joining anything.
     return lines.sparkSession.range(1).select(
