@@ -35,7 +35,11 @@ def main(argv: list[str] | None = None) -> int:
     if os.path.exists(args.output):
         print(f"output folder already exists: {args.output}", file=sys.stderr)
         return 2
-    spark = SparkSession.builder.appName("termsim-similar-terms").getOrCreate()
+    spark = (
+        SparkSession.builder.appName("termsim-similar-terms")
+        .config("spark.ui.enabled", "false")
+        .getOrCreate()
+    )
     if os.path.exists(os.path.join(args.source, "corpus_lines.parquet")):
         lines = read_corpus_lines(spark, args.source)
     else:
