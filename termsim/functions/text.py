@@ -81,8 +81,16 @@ def line_terms(value: Column | str = "value") -> Column:
 
 
 def is_entity(term: Column | str = "term") -> Column:
-    """True when the term is a well-formed gene or disease tag."""
-    return _col(term).rlike(ENTITY_PATTERN)
+    """True when the term is a well-formed gene or disease tag.
+
+    A cheap prefix and suffix test runs first, so the regular expression,
+    which decides, only sees the few tokens that could be tags.
+    """
+    t = _col(term)
+    could_be = (t.startswith("gene_") & t.endswith("_gene")) | (
+        t.startswith("dis_") & t.endswith("_dis")
+    )
+    return could_be & t.rlike(ENTITY_PATTERN)
 
 
 def entity_kind(term: Column | str = "term") -> Column:
