@@ -1,8 +1,8 @@
 """Approximate statistics with bounded memory, from mergeable sketches.
 
-* Vocabulary and document counts come from HyperLogLog++ sketches built
-  over the token stream itself: each task keeps one fixed-size sketch and
-  only sketches are merged, so no term is ever shuffled.
+* Vocabulary and document counts come from theta sketches built over the
+  token stream itself: each task keeps one bounded sketch and only sketches
+  are merged, so no term is ever shuffled.
 * Per-term document frequencies come from theta sketches keyed by term. A
   theta sketch holds the exact set of hashed ids until it reaches its
   nominal size, so rare terms are counted exactly and frequent ones within
@@ -20,12 +20,22 @@ from pyspark.sql import functions as F
 from termsim.operators.corpus import explode_terms, term_counts
 
 
-def approx_distinct_terms(lines: DataFrame, rsd: float = 0.005) -> DataFrame:
-    """One row: estimated distinct terms and distinct documents with a term."""
+def approx_distinct_terms(lines: DataFrame, lg_entries: int = 16) -> DataFrame:
+    """One row: estimated distinct terms and distinct documents with a term.
+
+    Theta sketches of ``2^lg_entries`` entries: exact up to that many
+    distinct values, about ``1 / sqrt(2^lg_entries)`` relative error above
+    (0.4% by default). Each task builds one bounded sketch of the token
+    stream and only sketches are merged.
+    """
     tokens = explode_terms(lines)
     return tokens.agg(
-        F.approx_count_distinct("term", rsd).cast("double").alias("distinct_terms_estimate"),
-        F.approx_count_distinct("doc_id", rsd).cast("double").alias("distinct_docs_estimate"),
+        F.theta_sketch_estimate(F.theta_sketch_agg("term", lg_entries))
+        .cast("double")
+        .alias("distinct_terms_estimate"),
+        F.theta_sketch_estimate(F.theta_sketch_agg("doc_id", lg_entries))
+        .cast("double")
+        .alias("distinct_docs_estimate"),
     )
 
 
