@@ -235,11 +235,20 @@ def sparse_vectors(
     A term in more than ``block_size`` documents is cut into several maps,
     whose keys never overlap.
     """
+    pairs, docs = tf_parts(lines, keep)
+    df = pairs.groupBy("term").agg(F.count(F.lit(1)).alias("doc_freq"))
+    weights = (
+        pairs.join(docs, "doc_id")
+        .join(with_idf(df, corpus_size(lines)), "term")
+        .select("term", "doc_id", (F.col("term_count") / F.col("doc_len") * F.col("idf")).alias("tfidf"))
+    )
+    # A term's document frequency is the size of its group.
     return nest_in_blocks(
-        tfidf(lines, keep),
+        weights,
         key="term",
         member=F.struct("doc_id", "tfidf"),
         member_key="doc_id",
         out="entries",
         block_size=block_size,
+        sizes=df.withColumnRenamed("doc_freq", "_group_size"),
     ).select("term", "block_no", F.map_from_entries("entries").alias("vector"))
