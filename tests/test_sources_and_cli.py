@@ -95,3 +95,23 @@ def test_schema_check_stops_on_mismatch(spark):
     df = spark.createDataFrame([("f", "1", "x")], "file_name string, line_no string, value string")
     with pytest.raises(SchemaMismatchError):
         check_schema(df, CORPUS_LINES_SCHEMA, "corpus_lines")
+
+
+def test_writer_keeps_ranking_order_across_part_files(spark, scratch_dir):
+    from conftest import data_root
+
+    from termsim.sources.lines import read_corpus_lines
+
+    lines = read_corpus_lines(spark, os.path.join(data_root(), "sf0.001"))
+    previous = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        ranking = similar_terms(lines, "gene_xf7_gene")
+        out = os.path.join(scratch_dir, "ranking-parts")
+        write_ranking(ranking, out)
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", previous)
+    assert len(glob.glob(os.path.join(out, "part-*"))) > 1
+    parsed = [ast.literal_eval(line) for line in read_parts(out)]
+    expected = [(r.similarity, r.term) for r in ranking.collect()]
+    assert parsed == expected
