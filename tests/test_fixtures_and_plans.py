@@ -140,3 +140,10 @@ def test_filter_terms_keeps_entities_and_literal_query(spark):
     assert kept == ["gene_egfr+_gene", "gene_egfr+_gene,", "dis_x_dis", "gene_egfrr_gene"]
     kept = [r.term for r in filter_terms(df, "data", pattern=r"\Adis_.*\z").collect()]
     assert kept == ["data", "dis_x_dis"]
+
+
+def test_partitioning_does_not_change_the_ranking(spark):
+    lines = read_corpus_lines(spark, os.path.join(data_root(), "sf0.001"))
+    one = [tuple(r) for r in similar_terms(lines.repartition(1), "gene_xf7_gene").collect()]
+    many = [tuple(r) for r in similar_terms(lines.repartition(13), "gene_xf7_gene").collect()]
+    assert one == many
