@@ -1,0 +1 @@
+"""Column expressions for the corpus line format and landed file names."""

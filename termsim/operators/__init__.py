@@ -1,0 +1 @@
+"""DataFrame operators: counts, weights, similarity, reports, landing, sketches and models."""
