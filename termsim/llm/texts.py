@@ -33,12 +33,12 @@ def salted(x: np.ndarray, salt: int | np.ndarray) -> np.ndarray:
 
 
 def text_chunks(
-    column: pa.Array, chunk_bytes: int = CHUNK_BYTES
+    column: pa.Array, chunk_bytes: int = CHUNK_BYTES, max_rows: int = 1 << 16
 ) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """Yield ``(first_row, end_row, bytes, offsets)`` for runs of rows.
 
-    A chunk holds about ``chunk_bytes`` of UTF-8 text, or one longer row. Null
-    rows have no bytes.
+    A chunk holds about ``chunk_bytes`` of UTF-8 text, or one longer row, and at most
+    ``max_rows`` rows. Null rows have no bytes.
     """
     if column.null_count:
         column = column.fill_null("")
@@ -55,7 +55,7 @@ def text_chunks(
     start = 0
     while start < n:
         end = int(np.searchsorted(offsets, offsets[start] + chunk_bytes, side="right")) - 1
-        end = min(max(end, start + 1), n)
+        end = min(max(end, start + 1), start + max_rows, n)
         yield start, end, raw[offsets[start] : offsets[end]], offsets[start : end + 1] - offsets[start]
         start = end
 
