@@ -22,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termsim.llm.texts import WORD_BYTES, text_chunks
@@ -141,40 +141,39 @@ def fit_languages(
     return LanguageModel(grams, sample["lang"].to_pylist())
 
 
+def language_of(text: Column, model: LanguageModel | None) -> Column:
+    """A struct of ``lang_pred``, ``score`` and ``ambiguous`` for a text column."""
+
+    @F.arrow_udf("struct<lang_pred string, score double, ambiguous boolean>")
+    def predict(texts: pa.Array) -> pa.Array:
+        known = np.asarray(texts.is_valid()) & (model is not None)
+        lang, score, close = np.zeros(len(texts), int), np.zeros(len(texts)), np.ones(len(texts), bool)
+        names = [UNKNOWN]
+        if model is not None:
+            names = [*model.languages, UNKNOWN]
+            for start, end, data, offsets in text_chunks(texts, max_rows=512):
+                lang[start:end], score[start:end], close[start:end] = model.predict(gram_frequencies(data, offsets))
+        lang[~known] = len(names) - 1
+        return pa.StructArray.from_arrays(
+            [
+                pa.array(names, pa.string()).take(pa.array(lang)),
+                pa.array(np.where(known, score, 0.0)),
+                pa.array(close | ~known),
+            ],
+            names=["lang_pred", "score", "ambiguous"],
+        )
+
+    return predict(F.when(text.rlike(r"\p{L}"), text))
+
+
 def identify_languages(
     docs: DataFrame, model: LanguageModel | None, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
     """Return id, ``lang_pred``, ``score`` and ``ambiguous`` for every document."""
-    text = F.when(F.col(text_col).rlike(r"\p{L}"), F.col(text_col))
-    id_type = docs.schema[id_col].dataType.simpleString()
-
-    def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            known = np.asarray(batch.column(1).is_valid()) & (model is not None)
-            for start, end, data, offsets in text_chunks(batch.column(1), max_rows=512):
-                here = known[start:end]
-                lang, score, close = np.zeros(end - start, int), np.zeros(end - start), ~here
-                names = [UNKNOWN]
-                if model is not None:
-                    lang, score, close = model.predict(gram_frequencies(data, offsets))
-                    names = model.languages
-                named = [names[k] if ok else UNKNOWN for k, ok in zip(lang, here, strict=True)]
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        batch.column(0).slice(start, end - start),
-                        pa.array(named, pa.string()),
-                        pa.array(np.where(here, score, 0.0)),
-                        pa.array(close | ~here),
-                    ],
-                    names=[id_col, "lang_pred", "score", "ambiguous"],
-                )
-
-    return docs.select(F.col(id_col), text.alias("text")).mapInArrow(
-        predict, f"`{id_col}` {id_type}, lang_pred string, score double, ambiguous boolean"
-    )
+    return docs.select(F.col(id_col), language_of(F.col(text_col), model).alias("found")).select(id_col, "found.*")
 
 
-def held_out(id_col: str):
+def held_out(id_col: str) -> Column:
     """True for the third of the documents that no classifier is fitted on."""
     return F.crc32(F.col(id_col).cast("string").cast("binary")) % 3 == 1
 
