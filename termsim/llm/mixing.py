@@ -184,30 +184,24 @@ def mix_sources(
     uses = mix_slots(plan).groupBy("number", "block").agg(F.count("*").alias("uses"))
     taken = (
         text_blocks(sized, plan, block_words)
-        .join(uses, ["number", "block"])
+        .join(uses, ["number", "block"], "left")
         .groupBy("number", "doc")
-        .agg(F.sum(F.col("words") * F.col("uses")).alias("all_taken"))
-    )
-    known = sized.join(
-        F.broadcast(plan.withColumnRenamed("source", "name")), F.equal_null("source", "name")
-    )
-    copies = known.groupBy("number", "doc", "source_size", "target").agg(
-        F.sum("size").alias("all_words"), F.collect_list("size").alias("sizes")
+        .agg(
+            F.sum(F.col("words") * F.coalesce("uses", F.lit(0))).alias("all_taken"), F.sum("words").alias("all_words")
+        )
+        .select(F.col("number").alias("from"), F.col("doc").alias("text"), "all_taken", "all_words")
     )
+    known = sized.join(F.broadcast(plan.withColumnRenamed("source", "name")), F.equal_null("source", "name"))
     # Rows that repeat an id share what was taken in proportion to their words.
-    return (
-        copies.join(taken, ["number", "doc"], "left")
-        .select("*", F.explode("sizes").alias("size"))
-        .select(
-            F.col("doc").alias(id_col),
-            "size",
-            "source_size",
-            "target",
-            F.when(F.col("size") > 0, F.floor(F.coalesce("all_taken", F.lit(0)) * F.col("size") / F.col("all_words")))
-            .otherwise(0)
-            .cast("long")
-            .alias("taken"),
-        )
+    share = F.floor(F.col("all_taken") * F.col("size") / F.col("all_words"))
+    return known.join(
+        taken, (F.col("number") == F.col("from")) & F.equal_null("doc", "text") & (F.col("size") > 0), "left"
+    ).select(
+        F.col("doc").alias(id_col),
+        "size",
+        "source_size",
+        "target",
+        F.coalesce(share, F.lit(0)).cast("long").alias("taken"),
     )
 
 
