@@ -206,11 +206,12 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     groups = groups.where("kept < last").select("digest", "kept").checkpoint()
     copies = digests.join(groups, "digest").select("doc", "stop", "kept").checkpoint()
     later = copies.where("kept <> doc").select("doc")
-    runs = (
-        docs.select(F.col(id_col).cast("long").alias("doc"), text_col)
-        .mapInArrow(_find_stretches, "doc long, first int, last int, seed long, whole long")
-        .join(later, "doc", "left_anti")
-    ).checkpoint()
+    every_run = docs.select(F.col(id_col).cast("long").alias("doc"), text_col).mapInArrow(
+        _find_stretches, "doc long, first int, last int, seed long, whole long"
+    )
+    # Most seeds occur once; finding the stretches twice is cheaper than storing those.
+    seeds = every_run.groupBy("seed").agg(F.count("*").alias("n")).where("n > 1").select("seed").checkpoint()
+    runs = every_run.join(seeds, "seed", "left_semi").join(later, "doc", "left_anti").checkpoint()
     alike = (
         runs.groupBy("seed", "whole")
         .agg(F.count("*").alias("n"), F.min("doc").alias("doc"), F.min_by("first", "doc").alias("first"), F.min_by("last", "doc").alias("last"))
