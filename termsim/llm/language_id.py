@@ -29,7 +29,7 @@ from termsim.llm.texts import WORD_BYTES, text_chunks
 from termsim.operators.ranking import top_k_per_group
 
 BUCKETS = 4096
-SAMPLE_ROWS = 2000
+SAMPLE_ROWS = 1000
 RIDGE = 1e-3
 AMBIGUOUS_MARGIN = 0.02
 UNKNOWN = "und"
@@ -79,14 +79,14 @@ class LanguageModel:
         self.codes = codewords(len(self.languages))
         target = self.codes[[self.languages.index(x) for x in labels]]
         scale = 1 / np.sqrt(features.mean(axis=0) + 1e-6)
-        scaled = np.hstack([features * scale, np.ones((len(features), 1))])
+        scaled = np.hstack([features * scale, np.ones((len(features), 1), features.dtype)])
         # Each language weighs the same, however many texts it has.
         share = np.array([1 / labels.count(x) for x in self.languages])
         weight = np.sqrt(share[[self.languages.index(x) for x in labels]] * len(labels))[:, None]
-        scaled_rows = scaled * weight
-        gram = scaled_rows @ scaled_rows.T
+        scaled *= weight
+        gram = (scaled @ scaled.T).astype(np.float64)
         gram[np.diag_indices_from(gram)] += RIDGE * np.trace(gram) / len(gram)
-        solved = scaled_rows.T @ np.linalg.solve(gram, target * weight)
+        solved = scaled.T @ np.linalg.solve(gram, target * weight)
         self.weights, self.bias = solved[:-1] * scale[:, None], solved[-1]
 
     def predict(self, features: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -137,7 +137,7 @@ def fit_languages(
         .toArrow()
         .sort_by([("lang", "ascending"), ("grams", "ascending")])
     )
-    grams = np.stack([np.frombuffer(x.as_buffer(), np.float32) for x in sample["grams"]]).astype(np.float64)
+    grams = np.stack([np.frombuffer(x.as_buffer(), np.float32) for x in sample["grams"]])
     return LanguageModel(grams, sample["lang"].to_pylist())
 
 
