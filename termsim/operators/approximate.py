@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termsim.operators.corpus import explode_terms, term_counts
+from termsim.operators.corpus import explode_terms, term_totals
 
 
 def approx_distinct_terms(lines: DataFrame, lg_entries: int = 16) -> DataFrame:
@@ -58,9 +58,7 @@ def approx_top_terms(lines: DataFrame, phi: float = 0.001) -> DataFrame:
     The counts are exact, so every term at or above the threshold is listed
     and none below it.
     """
-    counts = term_counts(lines).groupBy("term").agg(
-        F.sum("term_count").alias("occurrences")
-    )
+    counts = term_totals(lines)
     total = counts.agg(F.sum("occurrences")).scalar()
     return counts.where(F.col("occurrences") >= F.lit(phi) * total).select(
         "term", F.col("occurrences").cast("double").alias("occurrences_estimate")

@@ -128,6 +128,11 @@ def term_counts(lines: DataFrame, keep: TermPredicate | None = None) -> DataFram
     )
 
 
+def term_totals(lines: DataFrame) -> DataFrame:
+    """``(term, occurrences)`` over the whole corpus, without per-document rows."""
+    return explode_terms(lines).groupBy("term").agg(F.count(F.lit(1)).alias("occurrences"))
+
+
 def doc_lengths(lines: DataFrame) -> DataFrame:
     """``(doc_id, doc_len)``: all term occurrences of each document.
 

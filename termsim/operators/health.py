@@ -22,7 +22,13 @@ from termsim.functions.text import (
     line_terms,
     nominal_date,
 )
-from termsim.operators.corpus import corpus_size, counts_with_lengths, term_counts
+from termsim.operators.corpus import (
+    corpus_size,
+    counts_with_lengths,
+    doc_lengths,
+    term_counts,
+    term_totals,
+)
 from termsim.operators.ranking import rank_rows
 from termsim.operators.weights import term_frequency, with_idf
 
@@ -202,13 +208,7 @@ def top_terms_by_count(lines: DataFrame, k: int = 100) -> DataFrame:
     ``k`` rows per partition are moved.
     """
     order = [F.desc("occurrences"), F.asc("term")]
-    top = (
-        term_counts(lines)
-        .groupBy("term")
-        .agg(F.sum("term_count").alias("occurrences"))
-        .orderBy(*order)
-        .limit(k)
-    )
+    top = term_totals(lines).orderBy(*order).limit(k)
     return rank_rows(top, order).select("rank_no", "term", "occurrences")
 
 
@@ -237,15 +237,8 @@ def doc_length_quantiles(lines: DataFrame, accuracy: int = 10_000) -> DataFrame:
     Percentiles come from Spark's mergeable quantile summary: each value is
     a document length whose rank is within ``n / accuracy`` of the target.
     """
-    counted = counts_with_lengths(lines)
-    lengths = (
-        counted.where(F.col("is_length"))
-        .groupBy("doc_id")
-        .agg(F.sum("term_count").alias("doc_len"))
-        .where(F.col("doc_len") > 0)
-    )
     q = F.percentile_approx("doc_len", [0.5, 0.9, 0.99], accuracy)
-    return lengths.agg(
+    return doc_lengths(lines).agg(
         q.alias("q"),
         F.max("doc_len").alias("max_len"),
         F.count(F.lit(1)).alias("n_documents"),

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from termsim.functions.text import entity_kind, entity_symbol, is_entity
-from termsim.operators.corpus import term_counts
+from termsim.operators.corpus import term_totals
 
 
 @F.pandas_udf(T.StringType())
@@ -30,7 +30,7 @@ def term_variant_groups(lines: DataFrame) -> DataFrame:
     binary order and their total occurrences. A group holds the spellings
     of one word, so it stays small however large the corpus.
     """
-    vocab = term_counts(lines).groupBy("term").agg(F.sum("term_count").alias("occ"))
+    vocab = term_totals(lines).withColumnRenamed("occurrences", "occ")
     return (
         vocab.withColumn("folded", nfkc_lower("term"))
         .groupBy("folded")
@@ -51,7 +51,7 @@ def entity_lexicon(lines: DataFrame) -> DataFrame:
     returns, or after lower-casing its first character. Look-alikes are
     matched by an equi-join on those two keys, never by comparing pairs.
     """
-    vocab = term_counts(lines).groupBy("term").agg(F.sum("term_count").alias("occ"))
+    vocab = term_totals(lines).withColumnRenamed("occurrences", "occ")
     entities = vocab.where(is_entity("term")).select("term")
     others = vocab.where(~is_entity("term"))
     stripped = F.regexp_replace(F.regexp_replace("term", r"\A\(", ""), r"[,.)\r]+\z", "")

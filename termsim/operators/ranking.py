@@ -2,8 +2,8 @@
 
 ``rank_rows`` numbers the rows of a totally ordered table 1, 2, 3, ... A
 window over the whole table would move every row into one partition;
-instead the table is range-sorted, each partition counts its rows, and a
-partition's offset (a running sum over one row per partition) is added to
+instead the table is range-sorted and stored once in the shared checkpoint
+folder, each stored partition counts its rows, and a partition's offset (a running sum over one row per partition) is added to
 each row's position inside its partition.
 
 ``top_k_per_group`` keeps the first ``k`` rows of each group in two steps:
@@ -17,15 +17,23 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from termsim.sources.shared import checkpoint_root
+
 _POSITION_BITS = 33  # monotonically_increasing_id puts the partition above bit 33
 
 
 def rank_rows(df: DataFrame, order: list[Column], name: str = "rank_no") -> DataFrame:
     """Add a 1-based rank in ``order`` (which must be a total order)."""
-    ordered = df.orderBy(*order).select(
-        "*",
-        F.spark_partition_id().alias("_part"),
-        F.monotonically_increasing_id().alias("_mono"),
+    checkpoint_root(df.sparkSession)
+    # Sorting twice could cut the partitions differently, so the rows are stored.
+    ordered = (
+        df.orderBy(*order)
+        .select(
+            "*",
+            F.spark_partition_id().alias("_part"),
+            F.monotonically_increasing_id().alias("_mono"),
+        )
+        .checkpoint()
     )
     sizes = ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.select(

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termsim.functions.text import is_entity, strip_whitespace
-from termsim.operators.corpus import corpus_size, term_counts
+from termsim.operators.corpus import corpus_size, term_counts, term_totals
 from termsim.operators.ranking import top_k_per_group
 from termsim.operators.similarity import rounded_score
 from termsim.operators.weights import tf_parts
@@ -209,7 +209,7 @@ def fold_term(s: F.Column) -> F.Column:
 
 def request_term_repair(lines: DataFrame, requests: DataFrame) -> DataFrame:
     """Corpus terms that a request probably meant when its term matches nothing."""
-    vocab = term_counts(lines).groupBy("term").agg(F.sum("term_count").alias("occurrences"))
+    vocab = term_totals(lines)
     unmatched = (
         requests.where(F.col("query_term").isNotNull())
         .join(vocab.select(F.col("term").alias("query_term")), "query_term", "left_anti")

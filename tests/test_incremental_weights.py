@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 from conftest import assert_same_rows, data_root, duck, duck_rows, spark_rows
+from pyspark.sql import functions as F
 
 from termsim.operators import incremental
 from termsim.operators.weights import tfidf
@@ -17,16 +18,16 @@ def test_stop_retry_and_resume_equal_full_rebuild(spark, scratch_dir):
     tables = os.path.join(data_root(), "odd")
     lines = read_corpus_lines(spark, tables)
     state = os.path.join(scratch_dir, "weights")
-    assert incremental.update_weights(spark, lines, state, max_batches=1) == 1
-    # After one batch the table equals a rebuild over the files processed so far.
-    first = incremental.arrival_batches(lines)
-    day = first.agg({"batch_day": "min"}).first()[0]
-    done = first.where(first.batch_day == day).select("file_name")
-    partial = tfidf(lines.join(done, "file_name", "left_semi"))
+    # The files that had landed by the first day, then all of them.
+    day = lines.agg(F.to_date(F.min("arrived_at"))).first()[0]
+    landed = lines.groupBy("file_name").agg(F.to_date(F.min("arrived_at")).alias("day"))
+    early = lines.join(landed.where(F.col("day") == day), "file_name", "left_semi")
+    assert incremental.update_weights(spark, early, state) > 0
+    partial = tfidf(early)
     assert_same_rows(spark_rows(incremental.current_weights(spark, state)), spark_rows(partial))
     # A half-written version folder (a stop before the commit) is ignored.
     os.makedirs(os.path.join(state, "versions", "00000002-unfinished", "counts"))
-    incremental.update_weights(spark, lines, state)
+    assert incremental.update_weights(spark, lines, state) > 0
     # Everything processed once: a second run finds nothing to do.
     assert incremental.update_weights(spark, lines, state) == 0
     expected = duck_rows(duck(tables), W.TFIDF_SQL)

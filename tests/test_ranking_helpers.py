@@ -29,6 +29,15 @@ def test_rank_rows_matches_enumerate(spark):
     assert got == [(i + 1, r[1]) for i, r in enumerate(want)]
 
 
+def test_rank_rows_keeps_every_row_of_a_wide_table(spark):
+    df = spark.range(200_000).select(
+        F.xxhash64("id").alias("score"), F.rand(seed=1).alias("beside_the_order")
+    )
+    ranks = rank_rows(df.repartition(6), [F.asc("score")]).select("rank_no")
+    found = ranks.agg(F.count("*"), F.countDistinct("rank_no"), F.min("rank_no"), F.max("rank_no")).first()
+    assert tuple(found) == (200_000, 200_000, 1, 200_000)
+
+
 def test_top_k_per_group_matches_brute_force(spark):
     rows = made_up_scores(3000)
     df = spark.createDataFrame(rows, "grp string, item string, score double").repartition(5)
