@@ -7,17 +7,18 @@
   theta sketch holds the exact set of hashed ids until it reaches its
   nominal size, so rare terms are counted exactly and frequent ones within
   about ``1 / sqrt(2^lg_entries)`` relative error, in bounded space.
-* Heavy hitters are found from per-term counts with a map-side partial
-  count: each task's hash table is bounded by the terms it sees, and only
-  one partial count per term and task is shuffled.
+* Heavy hitters come from one frequent-items sketch of bounded size per task;
+  only the sketches are merged.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termsim.operators.corpus import explode_terms, term_totals
+from termsim.operators.corpus import explode_terms
 
 
 def approx_distinct_terms(lines: DataFrame, lg_entries: int = 16) -> DataFrame:
@@ -52,14 +53,20 @@ def approx_doc_frequency(lines: DataFrame, lg_entries: int = 14) -> DataFrame:
     )
 
 
-def approx_top_terms(lines: DataFrame, phi: float = 0.001) -> DataFrame:
-    """Terms holding at least ``phi`` of all term occurrences, with their counts.
+def approx_top_terms(lines: DataFrame, phi: float = 0.001, tracked: int = 100_000) -> DataFrame:
+    """Terms holding at least ``phi`` of all term occurrences, with estimated counts.
 
-    The counts are exact, so every term at or above the threshold is listed
-    and none below it.
+    Each task keeps one frequent-items sketch of at most ``tracked`` terms.
+    Estimates never fall below the true count and exceed it by at most about
+    ``3.5 / tracked`` of all occurrences, so no term above the threshold is
+    missed. Up to about three quarters of ``tracked`` distinct terms they are exact.
     """
-    counts = term_totals(lines)
-    total = counts.agg(F.sum("occurrences")).scalar()
-    return counts.where(F.col("occurrences") >= F.lit(phi) * total).select(
-        "term", F.col("occurrences").cast("double").alias("occurrences_estimate")
+    most = min(tracked, 2 * math.ceil(1 / phi))
+    found = explode_terms(lines).agg(
+        F.expr(f"approx_top_k(term, {most}, {tracked})").alias("top"), F.count("*").alias("total")
+    )
+    return (
+        found.select("total", F.inline("top"))
+        .where(F.col("count") >= F.lit(phi) * F.col("total"))
+        .select(F.col("item").alias("term"), F.col("count").cast("double").alias("occurrences_estimate"))
     )

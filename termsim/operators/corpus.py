@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termsim.functions.text import TERM_SEPARATOR, doc_id, line_terms
-from termsim.operators.nesting import DEFAULT_BLOCK_SIZE, nest_in_blocks
+from termsim.operators.nesting import nest
 
 # Key of the per-line length rows that travel with the term rows.
 LENGTH_MARKER = TERM_SEPARATOR
@@ -171,19 +171,11 @@ def document_ids(lines: DataFrame) -> DataFrame:
     return doc_lengths(lines).select("doc_id")
 
 
-def doc_bags(lines: DataFrame, block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
-    """``(doc_id, block_no, bag)``: each document's term counts nested into a row.
+def doc_bags(lines: DataFrame, shards: int = 1) -> DataFrame:
+    """``(doc_id, shard, bag)``: each document's term counts nested into rows.
 
     ``bag`` is an array of ``struct(term, term_count)`` sorted by term. A
-    document with more than ``block_size`` distinct terms is cut into several
-    rows (see ``termsim.operators.nesting``); below that it is one row with
-    ``block_no`` 0. Unnesting every bag gives back ``term_counts``.
+    document has one row per shard in use, and one row in all by default.
+    Unnesting every bag gives back ``term_counts``.
     """
-    return nest_in_blocks(
-        term_counts(lines),
-        key="doc_id",
-        member=F.struct("term", "term_count"),
-        member_key="term",
-        out="bag",
-        block_size=block_size,
-    )
+    return nest(term_counts(lines), "doc_id", F.struct("term", "term_count"), "term", "bag", shards)

@@ -27,7 +27,7 @@ from termsim.operators.corpus import (
     counts_with_lengths,
     doc_frequency,
 )
-from termsim.operators.nesting import DEFAULT_BLOCK_SIZE, nest_in_blocks
+from termsim.operators.nesting import nest
 
 
 def candidate_filter(query: Column | str | None = None) -> TermPredicate:
@@ -201,54 +201,32 @@ def term_norms(lines: DataFrame, keep: TermPredicate | None = None) -> DataFrame
     )
 
 
-def posting_lists(
-    lines: DataFrame,
-    keep: TermPredicate | None = None,
-    block_size: int = DEFAULT_BLOCK_SIZE,
-) -> DataFrame:
-    """``(term, block_no, postings)``: the inverted index.
+def _nested_tf(pairs: DataFrame, docs: DataFrame, out: str, shards: int) -> DataFrame:
+    tf = pairs.join(docs, "doc_id").withColumn("tf", F.col("term_count") / F.col("doc_len"))
+    return nest(tf, "term", F.struct("doc_id", "tf"), "doc_id", out, shards)
 
-    ``postings`` is an array of ``struct(doc_id, tf)`` sorted by doc_id.
-    Its size is the term's document frequency, up to ``block_size`` per row;
-    a more frequent term is cut into several rows.
+
+def posting_lists(lines: DataFrame, keep: TermPredicate | None = None, shards: int = 1) -> DataFrame:
+    """``(term, shard, postings)``: the inverted index.
+
+    ``postings`` is an array of ``struct(doc_id, tf)`` sorted by doc_id. A
+    term has one row per shard in use, and one row in all by default.
     """
-    pairs, docs = tf_parts(lines, keep)
-    tf = pairs.join(docs, "doc_id").withColumn("tf", F.col("term_count") / F.col("doc_len"))
-    return nest_in_blocks(
-        tf,
-        key="term",
-        member=F.struct("doc_id", "tf"),
-        member_key="doc_id",
-        out="postings",
-        block_size=block_size,
-        sizes=pairs.groupBy("term").agg(F.count(F.lit(1)).alias("_group_size")),
-    )
+    return _nested_tf(*tf_parts(lines, keep), "postings", shards)
 
 
-def sparse_vectors(
-    lines: DataFrame,
-    keep: TermPredicate | None = None,
-    block_size: int = DEFAULT_BLOCK_SIZE,
-) -> DataFrame:
-    """``(term, block_no, vector)``: each term's weights as a doc_id -> weight map.
+def sparse_vectors(lines: DataFrame, keep: TermPredicate | None = None, shards: int = 1) -> DataFrame:
+    """``(term, shard, vector)``: each term's weights as a doc_id -> weight map.
 
-    A term in more than ``block_size`` documents is cut into several maps,
-    whose keys never overlap.
+    A term has one map per shard in use, whose keys never overlap, and one map
+    in all by default. Weights get their IDF factor after nesting, so it is
+    joined to a row per map, not to a row per document.
     """
     pairs, docs = tf_parts(lines, keep)
     df = pairs.groupBy("term").agg(F.count(F.lit(1)).alias("doc_freq"))
-    weights = (
-        pairs.join(docs, "doc_id")
+    weighted = F.transform("entries", lambda e: F.struct(e["doc_id"], e["tf"] * F.col("idf")))
+    return (
+        _nested_tf(pairs, docs, "entries", shards)
         .join(with_idf(df, corpus_size(lines)), "term")
-        .select("term", "doc_id", (F.col("term_count") / F.col("doc_len") * F.col("idf")).alias("tfidf"))
+        .select("term", "shard", F.map_from_entries(weighted).alias("vector"))
     )
-    # A term's document frequency is the size of its group.
-    return nest_in_blocks(
-        weights,
-        key="term",
-        member=F.struct("doc_id", "tfidf"),
-        member_key="doc_id",
-        out="entries",
-        block_size=block_size,
-        sizes=df.withColumnRenamed("doc_freq", "_group_size"),
-    ).select("term", "block_no", F.map_from_entries("entries").alias("vector"))

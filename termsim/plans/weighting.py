@@ -21,6 +21,9 @@ from termsim.plans.common import (
 )
 from termsim.sources.lines import read_corpus_lines
 
+#: Rows that the sharded views spread every term or document over.
+NESTED_SHARDS = 64
+
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_corpus_lines(spark, tables_dir)
@@ -93,6 +96,11 @@ def doc_bags(spark: SparkSession, tables_dir: str) -> DataFrame:
     return corpus.doc_bags(_lines(spark, tables_dir)).select("doc_id", "bag")
 
 
+def doc_bag_shards(spark: SparkSession, tables_dir: str, shards: int = NESTED_SHARDS) -> DataFrame:
+    """``(doc_id, shard, bag)``: term counts in rows that stay small for documents of many terms."""
+    return corpus.doc_bags(_lines(spark, tables_dir), shards)
+
+
 DOC_BAGS_SQL = with_ctes(SQL_PARSED, SQL_TOKENS) + """
 , counts AS (SELECT doc_id, term, count(*)::BIGINT AS term_count FROM tokens GROUP BY ALL)
 SELECT doc_id, list({'term': term, 'term_count': term_count} ORDER BY term) AS bag
@@ -105,6 +113,11 @@ def posting_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
     return weights.posting_lists(_lines(spark, tables_dir)).select("term", "postings")
 
 
+def posting_list_shards(spark: SparkSession, tables_dir: str, shards: int = NESTED_SHARDS) -> DataFrame:
+    """``(term, shard, postings)``: the inverted index in rows that stay small for frequent terms."""
+    return weights.posting_lists(_lines(spark, tables_dir), shards=shards)
+
+
 POSTING_LISTS_SQL = with_ctes(SQL_PARSED, SQL_TOKENS, SQL_WEIGHTS) + """
 SELECT term, list({'doc_id': doc_id, 'tf': tf} ORDER BY doc_id) AS postings
 FROM weights GROUP BY term
@@ -196,6 +209,11 @@ def sparse_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return weights.sparse_vectors(_lines(spark, tables_dir)).select("term", "vector")
 
 
+def sparse_vector_shards(spark: SparkSession, tables_dir: str, shards: int = NESTED_SHARDS) -> DataFrame:
+    """``(term, shard, vector)``: weight maps that stay small for frequent terms."""
+    return weights.sparse_vectors(_lines(spark, tables_dir), shards=shards)
+
+
 SPARSE_VECTORS_SQL = with_ctes(SQL_PARSED, SQL_TOKENS, SQL_WEIGHTS) + """
 SELECT term, map_from_entries(list({'k': doc_id, 'v': tfidf} ORDER BY doc_id)) AS vector
 FROM weights GROUP BY term

@@ -11,7 +11,7 @@ import pytest
 
 from termsim.__main__ import main as cli_main
 from termsim.operators.similarity import similar_terms
-from termsim.sources.lines import SchemaMismatchError, check_schema, read_corpus
+from termsim.sources.lines import CORPUS_LINES_SCHEMA, SchemaMismatchError, check_schema, read_corpus
 from termsim.sources.sinks import ranking_lines, write_ranking
 
 # A small made-up entity corpus: four documents, one shared filler word.
@@ -89,9 +89,17 @@ def test_cli_writes_ranking_and_stops_on_bad_arguments(spark, scratch_dir, capsy
         cli_main(["similar-terms", src])
 
 
-def test_schema_check_stops_on_mismatch(spark):
-    from termsim.sources.lines import CORPUS_LINES_SCHEMA
+def test_cli_reads_landed_tables_by_uri(spark, scratch_dir):
+    rows = [("a.txt", i, v, None) for i, v in enumerate(ENTITY_CORPUS)]
+    spark.createDataFrame(rows, CORPUS_LINES_SCHEMA).write.parquet(os.path.join(scratch_dir, "corpus_lines.parquet"))
+    out = os.path.join(scratch_dir, "tables-out")
+    args = ["similar-terms", "--tables", f"file://{scratch_dir}", "gene_egfr+_gene", "--output", f"file://{out}"]
+    assert cli_main(args) == 0
+    assert read_parts(out)[0] == "(1.0, 'gene_egfr+_gene')"
+    assert cli_main(args) == 2
 
+
+def test_schema_check_stops_on_mismatch(spark):
     df = spark.createDataFrame([("f", "1", "x")], "file_name string, line_no string, value string")
     with pytest.raises(SchemaMismatchError):
         check_schema(df, CORPUS_LINES_SCHEMA, "corpus_lines")

@@ -9,9 +9,11 @@ from collections import defaultdict
 import pytest
 from conftest import assert_same_rows, data_root, duck, duck_rows, spark_rows
 
+from termsim.operators.approximate import approx_top_terms
 from termsim.plans import surface as S
 from termsim.plans import weighting as W
 from termsim.plans.common import SQL_PARSED, SQL_TOKENS, with_ctes
+from termsim.sources.lines import read_corpus_lines
 
 LANDINGS = ["sf0.001", "odd"]
 
@@ -49,6 +51,19 @@ def test_top_terms_and_estimated_ranking(spark, landing):
                      duck_rows(con, W.SIMILAR_TERMS_SQL), ordered=True)
 
 
+def test_top_terms_beyond_sketch_capacity(spark):
+    tables = os.path.join(data_root(), "sf0.001")
+    occ = dict(exact(tables, "SELECT term, count(*) FROM tokens GROUP BY term"))
+    phi, tracked = 0.01, 1024
+    assert len(occ) > tracked
+    total, slack = sum(occ.values()), 3.5 / tracked * sum(occ.values())
+    found = dict(spark_rows(approx_top_terms(read_corpus_lines(spark, tables), phi, tracked)))
+    assert {t for t, n in occ.items() if n >= phi * total} <= found.keys()
+    for term, estimate in found.items():
+        assert occ[term] >= phi * total - slack
+        assert 0 <= estimate - occ[term] <= slack
+
+
 @pytest.mark.parametrize("landing", LANDINGS)
 def test_entity_lexicon_matches_sql(spark, landing):
     tables = os.path.join(data_root(), landing)

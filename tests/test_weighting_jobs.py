@@ -41,3 +41,20 @@ def test_job_matches_sql(spark, landing, name, job, sql):
     actual = spark_rows(job(spark, tables_dir))
     expected = duck_rows(duck(tables_dir), sql)
     assert_same_rows(actual, expected, ordered=(name == "similar_terms"))
+
+
+@pytest.mark.parametrize("landing", LANDINGS)
+def test_sharded_views_unnest_to_the_plain_ones(spark, landing):
+    tables_dir = os.path.join(data_root(), landing)
+    bags = W.doc_bag_shards(spark, tables_dir, 4)
+    postings = W.posting_list_shards(spark, tables_dir, 4)
+    vectors = W.sparse_vector_shards(spark, tables_dir, 4)
+    for view, key in ((bags, "doc_id"), (postings, "term"), (vectors, "term")):
+        rows = [(r[0], r[1]) for r in view.select(key, "shard").collect()]
+        assert len(set(rows)) == len(rows) > len({r[0] for r in rows})
+    for unnested, plain in (
+        (bags.selectExpr("doc_id", "inline(bag)"), W.term_counts(spark, tables_dir)),
+        (postings.selectExpr("term", "inline(postings)"), W.term_frequency(spark, tables_dir)),
+        (vectors.selectExpr("term", "explode(vector) AS (doc_id, tfidf)"), W.tfidf(spark, tables_dir)),
+    ):
+        assert_same_rows(spark_rows(unnested.select(*plain.columns)), spark_rows(plain))
