@@ -40,7 +40,9 @@ PATTERNS = {
     "secret": r"(?<![\p{L}\d])(?=[a-fA-F]*\d)[0-9a-fA-F]{32,}(?![\p{L}\d])",
     "name": rf"(?<!\p{{L}})(?:{FEMALE_TITLES}|{MALE_TITLES})\.? \p{{Lu}}\p{{Ll}}+(?: \p{{Lu}}\p{{Ll}}+)?",
 }
-ANY = "|".join(f"(?:{p})" for p in PATTERNS.values())
+#: Entities start with a digit, a sign of a phone number, or not after a letter;
+#: testing that first skips most places inside words.
+ANY = r"(?:(?=[\d+(])|(?<!\p{L}))(?:" + "|".join(f"(?:{p})" for p in PATTERNS.values()) + ")"
 
 FIRST_NAMES = {
     ("latin", "female"): "Anna Clara Elena Emma Julia Laura Lucia Maria Nina Paula Sara Sofia",
