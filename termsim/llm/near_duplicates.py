@@ -11,11 +11,13 @@ rank, up to a rank that leaves it about the same number of darts whatever its
 length, and keeps the first dart of each signature coordinate. Two documents
 agree on a coordinate with probability equal to their similarity.
 
-Bands of coordinates bring likely pairs together. Within a band's bucket
-documents are compared with the bucket's first document only, at two widths of
-band, so work stays proportional to the number of documents; every candidate
-pair is then checked exactly on the texts, and classes are the connected
-components of the pairs that hold.
+Bands of coordinates bring likely pairs together, which are then checked exactly
+on the texts; classes are the connected components of the pairs that hold. Each
+round compares all documents of a band's bucket with a few pivots, those that
+meet most others first. Pairs already in one class need no check, so a group
+around one original is settled by few pivots. Rounds take more and more pivots
+and end when no bucket has an unchecked pair of different classes. Only buckets
+full of documents that are alike but no near copies need a check of every pair.
 
 Defined cases: texts that are null or hold no word are in classes of their own.
 Documents whose words are all equal are copies. Rows that repeat an id are one
@@ -119,8 +121,9 @@ def _sketch(batches: Iterator[pa.RecordBatch], bands: int, band_rows: int) -> It
                         np.arange(0, n * bands + 1, bands, dtype=np.int32),
                         band.reshape(-1).view(np.int64),
                     ),
+                    pa.array(np.bincount(row, minlength=n)),
                 ],
-                names=["doc", "digest_a", "digest_b", "bands"],
+                names=["doc", "digest_a", "digest_b", "bands", "weight"],
             )
 
 
@@ -156,6 +159,60 @@ def _similarities(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         )
 
 
+def _bucket_classes(members: DataFrame, shingles: DataFrame, similarity: float) -> DataFrame:
+    """Class documents by all near copies among those that share a bucket.
+
+    ``members`` has ``band``, ``key``, ``doc``, its ``weight`` and ``mates``, how
+    many documents it meets; the result has ``node`` and ``component``.
+    """
+    left = shingles.select(F.col("doc").alias("a"), F.col("shingles").alias("left"))
+    right = shingles.select(F.col("doc").alias("b"), F.col("shingles").alias("right"))
+    classes = checked = None
+    members = members.withColumn("class", F.col("doc"))
+    pivots_wanted = 1
+    while True:
+        mixed = members.groupBy("band", "key").agg(F.min("class").alias("low"), F.max("class").alias("high"))
+        members = members.join(mixed.where("low < high").select("band", "key"), ["band", "key"]).checkpoint()
+        if members.isEmpty():
+            return classes
+        pivots = (
+            members.groupBy("band", "key", F.pmod(F.xxhash64(F.lit(pivots_wanted), "doc"), F.lit(pivots_wanted)))
+            .agg(F.max_by(F.struct("doc", "weight", "class"), F.struct("mates", "doc")).alias("pivot"))
+            .select("band", "key", "pivot")
+            .checkpoint()
+        )
+        # The lighter text bounds the shared weight, the heavier one the joint weight.
+        lighter, heavier = F.least("weight", "pivot.weight"), F.greatest("weight", "pivot.weight")
+        pairs = (
+            members.join(pivots, ["band", "key"])
+            .where((F.col("class") != F.col("pivot.class")) & (lighter / heavier >= similarity))
+            .select(F.least("doc", "pivot.doc").alias("a"), F.greatest("doc", "pivot.doc").alias("b"))
+            .distinct()
+        )
+        pairs = (pairs if checked is None else pairs.join(checked, ["a", "b"], "left_anti")).checkpoint()
+        checked = pairs if checked is None else checked.union(pairs)
+        links = (
+            pairs.join(left, "a")
+            .join(right, "b")
+            .select("a", "b", "left", "right")
+            .mapInArrow(_similarities, "a long, b long, similarity double")
+            .where(F.col("similarity") >= similarity)
+            .select("a", "b")
+            .checkpoint()
+        )
+        # A pivot has now met its whole bucket.
+        met = pivots.select("band", "key", F.col("pivot.doc").alias("doc"))
+        members = members.join(met, ["band", "key", "doc"], "left_anti")
+        if classes is None or not links.isEmpty():
+            classes = connected_components(links if classes is None else links.union(classes)).checkpoint()
+            members = (
+                members.join(classes, F.col("doc") == F.col("node"), "left")
+                .withColumn("class", F.coalesce("component", "doc"))
+                .drop("node", "component")
+            )
+        pivots_wanted *= 16
+
+
 def near_duplicates(
     docs: DataFrame,
     id_col: str = "doc_id",
@@ -173,59 +230,28 @@ def near_duplicates(
     texts = docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).alias("text"))
     sketched = texts.mapInArrow(
         lambda batches: _sketch(batches, bands, band_rows),
-        "doc long, digest_a long, digest_b long, bands array<long>",
+        "doc long, digest_a long, digest_b long, bands array<long>, weight long",
     ).checkpoint()
     copies = (
         sketched.where("digest_a is not null")
         .groupBy("digest_a", "digest_b")
-        .agg(F.min("doc").alias("first_doc"), F.min_by("bands", "doc").alias("bands"))
+        .agg(F.min("doc").alias("first_doc"), F.min_by(F.struct("bands", "weight"), "doc").alias("sketch"))
+        .select("digest_a", "digest_b", "first_doc", "sketch.*")
         .checkpoint()
     )
-    # Buckets of one band and of two neighbouring bands together.
-    width = F.lit(bands)
-    keys = copies.select(
-        "first_doc",
-        F.posexplode(
-            F.concat(
-                "bands",
-                F.transform(
-                    F.sequence(F.lit(0), width - 1),
-                    lambda i: F.xxhash64(F.get("bands", i), F.get("bands", (i + 1) % width)),
-                ),
-            )
-        ).alias("band", "key"),
-    )
-    pivots = (
-        keys.groupBy("band", "key")
-        .agg(F.min("first_doc").alias("pivot"), F.max("first_doc").alias("last"))
-        .where("pivot < last")
-        .select("band", "key", "pivot")
-        .checkpoint()
-    )
-    candidates = (
-        keys.join(pivots, ["band", "key"])
-        .where("first_doc <> pivot")
-        .select(F.col("pivot").alias("a"), F.col("first_doc").alias("b"))
-        .distinct()
-        .checkpoint()
-    )
-    involved = candidates.select("a").union(candidates.select("b")).distinct()
+    keys = copies.select(F.col("first_doc").alias("doc"), "weight", F.posexplode("bands").alias("band", "key"))
+    buckets = keys.groupBy("band", "key").agg(F.count("*").alias("size")).where("size > 1").checkpoint()
+    members = keys.join(buckets, ["band", "key"]).checkpoint()
+    involved = members.groupBy("doc").agg(F.sum("size").alias("mates")).checkpoint()
     shingles = (
-        texts.join(involved.withColumnRenamed("a", "doc"), "doc", "left_semi")
+        texts.join(involved, "doc", "left_semi")
         .mapInArrow(_shingle_sets, "doc long, shingles binary")
         .dropDuplicates(["doc"])
         .checkpoint()
     )
-    left = shingles.select(F.col("doc").alias("a"), F.col("shingles").alias("left"))
-    right = shingles.select(F.col("doc").alias("b"), F.col("shingles").alias("right"))
-    links = (
-        candidates.join(left, "a")
-        .join(right, "b")
-        .select("a", "b", "left", "right")
-        .mapInArrow(_similarities, "a long, b long, similarity double")
-        .where(F.col("similarity") >= similarity)
-    )
-    classes = connected_components(links.select("a", "b")).checkpoint()
+    classes = _bucket_classes(members.drop("size").join(involved, "doc"), shingles, similarity)
+    if classes is None:
+        classes = involved.select(F.col("doc").alias("node"), F.col("doc").alias("component"))
     first = copies.join(
         classes.withColumnRenamed("node", "first_doc"), "first_doc", "left"
     ).select(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import re
 from collections import Counter
 
@@ -55,6 +56,19 @@ def test_near_duplicates(odd_docs, no_docs):
     assert near_duplicates(no_docs).count() == 0
 
 
+def test_copies_meet_through_an_original_in_the_middle(spark):
+    # Made-up texts: each copy is near the original, but copies are mostly not near each other.
+    original = [f"w{i}" for i in range(200)]
+    draw, rows = random.Random(7), []
+    for i in range(301):
+        text = list(original)
+        for place in draw.sample(range(5, 195, 6), 4) if i != 150 else []:
+            text[place] = f"new{i}x{place}"
+        rows.append((i, " ".join(text)))
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.class_id for r in found} == {0}
+
+
 def test_contamination_matches_a_scan(spark, odd_docs, no_docs):
     texts = {r.doc_id: r.text for r in odd_docs.collect()}
     items = [(1, " ".join(texts[0].split()[20:45])), (2, "ONE"), (3, None), (4, "..."), (None, texts[3]), (5, "a b c")]
