@@ -31,7 +31,7 @@ from termsim.sources.shared import checkpoint_root
 FEMALE_TITLES = "Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Sra|Г-жа"
 MALE_TITLES = "Mr|Herr|Monsieur|Señor|Sr|Г-н"
 PATTERNS = {
-    "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)*\.\p{L}{2,}",
+    "email": r"(?<![\p{L}\p{M}\p{N}._%+-])[\p{L}\p{M}\p{N}._%+-]++@[\p{L}\p{M}\p{N}-]+(?:\.[\p{L}\p{M}\p{N}-]+)*\.\p{L}[\p{L}\p{M}]+",
     "phone": r"(?:\+\d{1,3}[ -]?)?\(\d{2,4}\)[ -]?\d{3,4}[ -]?\d{3,4}(?!\d)|(?<![\d+])\+\d{1,3}(?:[ -]?\d{2,4}){2,4}(?!\d)"
     r"|(?<![\d-])\d{3}-\d{3}-\d{4}(?![\d-])",
     "card": r"(?<!\d)\d{4}(?:[ -]?\d{4}){3}(?!\d)",
@@ -52,6 +52,7 @@ FIRST_NAMES = {
 }
 
 #: Letters are replaced within their group, so that words keep script and sound.
+#: Letters without a group are replaced by others among their neighbours in Unicode.
 LETTER_GROUPS = [
     "aeiou",
     "bcdfghjklmnpqrstvwxyz",
@@ -63,7 +64,9 @@ LETTER_GROUPS = [
     "βγδζθκλμνξπρστφχψ",
 ]
 NUMERIC = ("phone", "card")
-MAX_DRAWS = 40
+NEIGHBOURS = 32
+#: Surrogates get one character longer after so many draws.
+DRAWS_PER_LENGTH = 8
 
 
 def kind_of(found: Column) -> Column:
@@ -80,6 +83,20 @@ def _draw(seed: Column, place: Column, size: int | Column) -> Column:
     return F.pmod(F.xxhash64(seed, place), F.lit(size) if isinstance(size, int) else size).cast("int")
 
 
+def _neighbour(seed: Column, char: Column, place: Column) -> Column:
+    """Another letter, or another digit, of the script of ``char``."""
+    start = F.floor(F.ascii(char) / NEIGHBOURS) * NEIGHBOURS
+    near = F.transform(
+        F.sequence(start, start + NEIGHBOURS - 1),
+        lambda code: F.decode(F.unhex(F.lpad(F.hex(code), 8, "0")), "UTF-32"),
+    )
+    alike = F.filter(
+        near,
+        lambda c: c.rlike(r"[\p{L}\p{N}]") & (c.rlike(r"\p{L}") == char.rlike(r"\p{L}")) & (c == F.lower(c)) & (c != char),
+    )
+    return F.coalesce(F.get(alike, _draw(seed, place, F.greatest(F.size(alike), F.lit(1)))), char)
+
+
 def _letters(seed: Column, text: Column) -> Column:
     """Replace every digit and letter within its group."""
 
@@ -88,7 +105,7 @@ def _letters(seed: Column, text: Column) -> Column:
         for group in LETTER_GROUPS:
             other = F.substring(F.lit(group), _draw(seed, place, len(group)) + 1, F.lit(1))
             out = out.when(F.lit(group).contains(char), other)
-        return out.otherwise(char)
+        return out.when(char.rlike(r"[\p{L}\p{N}]"), _neighbour(seed, char, place)).otherwise(char)
 
     return F.array_join(F.transform(F.split(text, ""), one), "")
 
@@ -109,6 +126,8 @@ def surrogate(kind: Column, entity: Column, key: str, draw: Column) -> Column:
     """The surrogate identity of an entity at its ``draw``-th try."""
     seed = F.sha2(F.concat_ws("\x1f", F.lit(key), kind, entity, draw.cast("string")), 256)
     plain = _letters(seed, entity)
+    extra = F.substring(F.repeat(seed, 8), F.lit(1), F.floor(draw / DRAWS_PER_LENGTH).cast("int"))
+    more_letters, more_digits = F.translate(extra, "0123456789", "ghijklmnop"), F.translate(extra, "abcdef", "012345")
     octets = F.array_join(
         F.transform(F.split(entity, r"\."), lambda _, i: (_draw(seed, i, 254) + 1).cast("string")), "."
     )
@@ -128,14 +147,15 @@ def surrogate(kind: Column, entity: Column, key: str, draw: Column) -> Column:
         " ",
         title,
         F.lower(F.when(cyrillic, first("cyrillic")).otherwise(first("latin"))),
-        _letters(seed, F.regexp_extract(entity, r"(\S+)$", 1)),
+        F.concat(_letters(seed, F.regexp_extract(entity, r"(\S+)$", 1)), more_letters),
     )
     return (
         F.when(kind == "address", octets)
         .when(kind == "card", F.concat(body, _check_digit(body)))
         .when(kind == "name", name)
         .when(kind == "secret", F.substring(F.repeat(seed, 8), F.lit(1), F.length(entity)))
-        .otherwise(plain)
+        .when(kind == "email", F.concat(more_letters, plain))
+        .otherwise(F.concat(plain, more_digits))
     )
 
 
@@ -151,6 +171,7 @@ def in_the_style_of(kind: Column, found: Column, new: Column) -> Column:
         ),
         "",
     )
+    numbers = F.concat(numbers, F.substring(new, F.length(F.regexp_replace(found, r"\D", "")) + 1, F.length(new)))
     letters = F.array_join(
         F.transform(
             F.split(new, ""),
@@ -167,7 +188,7 @@ def distinct_surrogates(entities: DataFrame, key: str) -> DataFrame:
     ``entities`` has distinct rows of ``kind`` and ``entity``; ``new`` is added.
     """
     named = entities.withColumn("draw", F.lit(0))
-    for _ in range(MAX_DRAWS):
+    while True:
         named = named.withColumn("new", surrogate(F.col("kind"), F.col("entity"), key, F.col("draw"))).checkpoint()
         owners = named.groupBy("kind", "new").agg(F.min("entity").alias("owner"))
         real = entities.select("kind", F.col("entity").alias("new"), F.lit(True).alias("real"))
@@ -178,7 +199,6 @@ def distinct_surrogates(entities: DataFrame, key: str) -> DataFrame:
         if judged.where("clash").isEmpty():
             return named.select("kind", "entity", "new")
         named = judged.select("kind", "entity", (F.col("draw") + F.col("clash").cast("int")).alias("draw"))
-    raise ValueError("too many entities of one form to give each a surrogate of its own")
 
 
 def replace_private_data(

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import unicodedata
 from collections import Counter
 
 import numpy as np
@@ -14,7 +15,7 @@ from termsim.llm.decontamination import contamination
 from termsim.llm.language_id import fit_languages, identify_languages
 from termsim.llm.mixing import mix_sources, permuted, target_words
 from termsim.llm.near_duplicates import dart_signatures, near_duplicates
-from termsim.llm.private_data import replace_private_data
+from termsim.llm.private_data import distinct_surrogates, replace_private_data
 from termsim.llm.repeated_passages import remove_repeats
 from termsim.llm.sharding import first_map, rebalanced, shard_records
 from termsim.llm.texts import salted
@@ -191,6 +192,25 @@ def test_private_data_is_replaced_alike_everywhere(spark, odd_docs):
     assert all(same[r.doc_id].text == r.text for r in odd_docs.collect())
 
 
+def test_addresses_of_every_script_are_replaced(spark):
+    # Invented addresses.
+    mails = ["用户@例子.中国", "محمد@example.com", "דוד@דוגמה.ישראל", "राम@उदाहरण.भारत", "철수@보기.한국", "őrző@példa.hu"]
+    docs = spark.createDataFrame([(i, f"to {m} now") for i, m in enumerate(mails)], "doc_id long, text string")
+    for i, row in by_id(replace_private_data(docs, "key")).items():
+        new = re.fullmatch(r"to (\S+@\S+) now", row.text)[1]
+        name = mails[i].split("@")[0]
+        assert new.split("@")[0] != name and len(new) == len(mails[i]) and row.n_private == 1
+        assert {unicodedata.name(c).split()[0] for c in new.split("@")[0]} == {unicodedata.name(c).split()[0] for c in name}
+
+
+def test_surrogates_grow_when_a_form_is_used_up(spark):
+    # Invented names: more of them than there are first names and two-letter surnames to put in their place.
+    names = [f"mr {a}{b}{c} li" for a in "abcdefghijkl" for b in "aeioubcdfg" for c in "abcdefghijklm"]
+    entities = spark.createDataFrame([("name", n) for n in names], "kind string, entity string")
+    new = {r.new for r in distinct_surrogates(entities, "key").collect()}
+    assert len(new) == len(names) and not new & set(names)
+
+
 @pytest.mark.parametrize(("word", "left"), [("abab", 1), ("aab", 2), ("b", 1), ("", 0), ("ab" * 5000, 2500)])
 def test_merging_counts_symbols(word, left):
     ranks = {("a", "b"): 0, ("ab", "ab"): 1}
