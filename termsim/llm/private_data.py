@@ -30,12 +30,21 @@ from termsim.sources.shared import checkpoint_root
 
 FEMALE_TITLES = "Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Sra|Г-жа"
 MALE_TITLES = "Mr|Herr|Monsieur|Señor|Sr|Г-н"
+#: Countries by the length of their account numbers, without the country and the check digits.
+ACCOUNT_LENGTHS = {
+    11: "NO", 12: "BE", 14: "DK|FI|FK|FO|GL|NL|SD", 15: "MK|SI", 16: "AT|BA|EE|KZ|LT|LU|MN|XK", 17: "CH|HR|LI|LV",
+    18: "BG|BH|CR|DE|GB|GE|IE|ME|RS|VA", 19: "AE|GI|IL|IQ|OM|SO|TL", 20: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG",
+    21: "LY|PT|ST", 22: "IS|TR", 23: "BI|DJ|FR|GR|IT|MC|SM", 24: "AL|AZ|BY|CY|DO|GT|HN|HU|LB|NI|PL|SV",
+    25: "BR|EG|PS|QA|UA", 26: "JO|KW|MU|YE", 27: "MT|SC", 28: "LC", 29: "RU",
+}
+ACCOUNTS = "|".join(rf"(?:{c})\d\d(?: ?[A-Z\d]){{{n}}}(?![\p{{L}}\d])" for n, c in ACCOUNT_LENGTHS.items())
 PATTERNS = {
     "email": r"(?<![\p{L}\p{M}\p{N}._%+-])[\p{L}\p{M}\p{N}._%+-]++@[\p{L}\p{M}\p{N}-]+(?:\.[\p{L}\p{M}\p{N}-]+)*\.\p{L}[\p{L}\p{M}]+",
     "phone": r"(?:\+\d{1,3}[ -]?)?\(\d{2,4}\)[ -]?\d{3,4}[ -]?\d{3,4}(?!\d)|(?<![\d+])\+\d{1,3}(?:[ -]?\d{2,4}){2,4}(?!\d)"
     r"|(?<![\d-])\d{3}-\d{3}-\d{4}(?![\d-])",
     "card": r"(?<!\d)\d{4}(?:[ -]?\d{4}){3}(?!\d)",
-    "account": r"(?<![\p{L}\d])[A-Z]{2}\d{2}(?: ?\d{4}){3,6}(?!\d)|(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
+    "account": rf"(?<![\p{{L}}\d])(?=[A-Z]{{2}}\d\d)(?:{ACCOUNTS}|[A-Z]{{2}}\d\d(?: ?\d{{4}}){{3,6}}(?!\d))"
+    r"|(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
     "address": r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?!\d|\.\d)",
     "secret": r"(?<![\p{L}\d])(?=[a-fA-F]*\d)[0-9a-fA-F]{32,}(?![\p{L}\d])",
     "name": rf"(?<!\p{{L}})(?:{FEMALE_TITLES}|{MALE_TITLES})\.? \p{{Lu}}\p{{Ll}}+(?: \p{{Lu}}\p{{Ll}}+)?",

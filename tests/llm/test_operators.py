@@ -203,6 +203,19 @@ def test_addresses_of_every_script_are_replaced(spark):
         assert {unicodedata.name(c).split()[0] for c in new.split("@")[0]} == {unicodedata.name(c).split()[0] for c in name}
 
 
+def test_account_numbers_of_all_countries_are_replaced(spark):
+    # Sample numbers from format descriptions, not of real accounts.
+    numbers = [
+        "DE89370400440532013000", "DE89 3704 0044 0532 0130 00", "GB29 NWBK 6016 1331 9268 19", "GB29NWBK60161331926819",
+        "FR14 2004 1010 0505 0001 3M02 606", "NO93 8601 1117 947", "NL91ABNA0417164300", "MT84MALT011000012345MTLCAST001S",
+    ]
+    docs = spark.createDataFrame([(i, f"Pay {n} NOW 12") for i, n in enumerate(numbers)], "doc_id long, text string")
+    for i, row in by_id(replace_private_data(docs, "key")).items():
+        form = re.sub("[A-Z]", "[A-Z]", re.sub(r"\d", "#", numbers[i])).replace("#", r"\d")
+        assert re.fullmatch(f"Pay {form} NOW 12", row.text) and row.n_private == 1
+        assert numbers[i][-6:] not in row.text
+
+
 def test_surrogates_grow_when_a_form_is_used_up(spark):
     # Invented names: more of them than there are first names and two-letter surnames to put in their place.
     names = [f"mr {a}{b}{c} li" for a in "abcdefghijkl" for b in "aeioubcdfg" for c in "abcdefghijklm"]
