@@ -8,7 +8,8 @@ place, card numbers keep a valid check digit, and a name's new first name
 matches the gender of its title.
 
 The same entity gets the same surrogate in every document, also where it is
-written with other separators or in capitals. All surrogates are compared
+written with other separators or in capitals. A title with a surname gets the new
+surname of the full name in the same text. All surrogates are compared
 across the corpus: if two entities share one, or one equals a real entity, the
 later entity draws again, so different people stay different.
 
@@ -23,7 +24,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from termsim.sources.shared import checkpoint_root
@@ -72,7 +73,7 @@ LETTER_GROUPS = [
     "αεηιουω",
     "βγδζθκλμνξπρστφχψ",
 ]
-NUMERIC = ("phone", "card")
+NUMBERS = ("phone", "card", "account")
 NEIGHBOURS = 32
 #: Surrogates get one character longer after so many draws.
 DRAWS_PER_LENGTH = 8
@@ -85,7 +86,11 @@ def kind_of(found: Column) -> Column:
 
 def identity(kind: Column, found: Column) -> Column:
     """What all spellings of one entity have in common."""
-    return F.when(kind.isin(*NUMERIC), F.regexp_replace(found, r"\D", "")).otherwise(F.lower(found))
+    return F.lower(
+        F.when(kind.isin(*NUMBERS), F.regexp_replace(found, r"[^\p{L}\d]", ""))
+        .when(kind == "name", F.regexp_replace(found, r"^(\S+)\. ", "$1 "))
+        .otherwise(found)
+    )
 
 
 def _draw(seed: Column, place: Column, size: int | Column) -> Column:
@@ -170,17 +175,20 @@ def surrogate(kind: Column, entity: Column, key: str, draw: Column) -> Column:
 
 def in_the_style_of(kind: Column, found: Column, new: Column) -> Column:
     """Write a surrogate with the separators and capitals of the text it replaces."""
+    capitals = F.upper(new)  # letters in account numbers
     numbers = F.array_join(
         F.transform(
             F.split(found, ""),
             lambda c, i: F.when(
-                c.rlike(r"\d"),
-                F.substring(new, F.length(F.regexp_replace(F.substring(found, F.lit(1), i + 1), r"\D", "")), F.lit(1)),
+                c.rlike(r"[\p{L}\d]"),
+                F.substring(
+                    capitals, F.length(F.regexp_replace(F.substring(found, F.lit(1), i + 1), r"[^\p{L}\d]", "")), F.lit(1)
+                ),
             ).otherwise(c),
         ),
         "",
     )
-    numbers = F.concat(numbers, F.substring(new, F.length(F.regexp_replace(found, r"\D", "")) + 1, F.length(new)))
+    numbers = F.concat(numbers, F.substring(new, F.length(F.regexp_replace(found, r"[^\p{L}\d]", "")) + 1, F.length(new)))
     letters = F.array_join(
         F.transform(
             F.split(new, ""),
@@ -188,7 +196,8 @@ def in_the_style_of(kind: Column, found: Column, new: Column) -> Column:
         ),
         "",
     )
-    return F.when(kind.isin(*NUMERIC), numbers).when(kind == "name", F.initcap(new)).otherwise(letters)
+    name = F.concat(F.regexp_extract(found, r"^\S+", 0), F.initcap(F.regexp_extract(new, r"^\S+( .*)$", 1)))
+    return F.when(kind.isin(*NUMBERS), numbers).when(kind == "name", name).otherwise(letters)
 
 
 def distinct_surrogates(entities: DataFrame, key: str) -> DataFrame:
@@ -217,15 +226,25 @@ def replace_private_data(
     checkpoint_root(docs.sparkSession)
     texts = docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text"))
     affected = texts.where(F.col("text").rlike(ANY))
+    same_person = Window.partitionBy("doc", "kind", "short")
     places = (
         affected.select("doc", F.explode(F.array_distinct(F.regexp_extract_all("text", F.lit(ANY), F.lit(0)))).alias("found"))
         .withColumn("kind", kind_of(F.col("found")))
         .withColumn("entity", identity(F.col("kind"), F.col("found")))
+        # A title with a surname only means the person whose full name the text gives.
+        .withColumn("short", F.when(F.col("kind") == "name", F.regexp_replace("entity", r"^(\S+) \S+ (\S+)$", "$1 $2")))
+        .withColumn("full", F.min(F.when(F.col("short") != F.col("entity"), F.col("entity"))).over(same_person))
+        .withColumn("surname_only", F.col("full").isNotNull() & (F.col("short") == F.col("entity")))
+        .withColumn("entity", F.when(F.col("surname_only"), F.col("full")).otherwise(F.col("entity")))
+        .select("doc", "found", "kind", "entity", "surname_only")
         .checkpoint()
     )
     surrogates = distinct_surrogates(places.select("kind", "entity").distinct().checkpoint(), key)
     replacements = (
         places.join(surrogates, ["kind", "entity"])
+        .withColumn(
+            "new", F.when(F.col("surname_only"), F.regexp_replace("new", r"^(\S+) .* (\S+)$", "$1 $2")).otherwise(F.col("new"))
+        )
         .select("doc", "found", in_the_style_of(F.col("kind"), F.col("found"), F.col("new")).alias("new"))
         .distinct()
         .groupBy("doc")

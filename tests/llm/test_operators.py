@@ -216,6 +216,15 @@ def test_account_numbers_of_all_countries_are_replaced(spark):
         assert numbers[i][-6:] not in row.text
 
 
+def test_spellings_of_one_entity_share_a_surrogate(spark):
+    # Invented people and a sample account number.
+    text = "Mrs Ann Lee; Mrs. Ann Lee; Mrs Lee; GB29 NWBK 6016 1331 9268 19; GB29NWBK60161331926819"
+    row = replace_private_data(spark.createDataFrame([(1, text)], "doc_id long, text string"), "key").first()
+    full, dotted, short, spaced, plain = row.text.split("; ")
+    assert dotted == full.replace("Mrs", "Mrs.") and short.split() == ["Mrs", full.split()[2]]
+    assert "Lee" not in row.text and spaced.replace(" ", "") == plain != "GB29NWBK60161331926819"
+
+
 def test_surrogates_grow_when_a_form_is_used_up(spark):
     # Invented names: more of them than there are first names and two-letter surnames to put in their place.
     names = [f"mr {a}{b}{c} li" for a in "abcdefghijkl" for b in "aeioubcdfg" for c in "abcdefghijklm"]
