@@ -9,7 +9,7 @@ import os
 import re
 
 import pytest
-from conftest import data_root
+from landing_checks import data_root
 from pyspark.sql import functions as F
 
 from termsim.functions.text import is_entity

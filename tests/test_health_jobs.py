@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 
 import pytest
-from conftest import assert_same_rows, data_root, duck, duck_rows, spark_rows
+from landing_checks import assert_same_rows, data_root, duck, duck_rows, spark_rows
 
 from termsim.plans import corpus_health as H
 from termsim.plans.common import SQL_PARSED, SQL_TOKENS, with_ctes

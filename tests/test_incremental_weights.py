@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from conftest import assert_same_rows, data_root, duck, duck_rows, spark_rows
+from landing_checks import assert_same_rows, data_root, duck, duck_rows, spark_rows
 from pyspark.sql import functions as F
 
 from termsim.operators import incremental

@@ -106,7 +106,7 @@ def test_schema_check_stops_on_mismatch(spark):
 
 
 def test_writer_keeps_ranking_order_across_part_files(spark, scratch_dir):
-    from conftest import data_root
+    from landing_checks import data_root
 
     from termsim.sources.lines import read_corpus_lines
 

@@ -7,7 +7,7 @@ import unicodedata
 from collections import defaultdict
 
 import pytest
-from conftest import assert_same_rows, data_root, duck, duck_rows, spark_rows
+from landing_checks import assert_same_rows, data_root, duck, duck_rows, spark_rows
 
 from termsim.operators.approximate import approx_top_terms
 from termsim.plans import surface as S

@@ -30,7 +30,7 @@ def test_twins_share_a_cluster(spark):
 def test_clusters_cover_the_entity_vocabulary(spark):
     import os
 
-    from conftest import data_root
+    from landing_checks import data_root
 
     from termsim.operators.health import entity_term_inventory
     from termsim.sources.lines import read_corpus_lines
