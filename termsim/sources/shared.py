@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +28,18 @@ def checkpoint_root(spark: SparkSession) -> str:
     return context.getCheckpointDir() or root
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write a table once to a fresh shared folder and read it back.
+
+    Later steps start from stored rows, so a lost executor costs a read and not
+    a second run of everything before. Columns are compressed, unlike in
+    ``checkpoint()``.
+    """
+    path = f"{checkpoint_root(df.sparkSession)}/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def read_if_present(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
     """Read a Parquet folder, or None if it does not exist yet; any other error is raised."""
     try:
