@@ -22,11 +22,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termsim.functions.text import is_entity, strip_whitespace
-from termsim.operators.corpus import corpus_size, term_counts, term_totals
+from termsim.operators.corpus import corpus_size, explode_terms, term_counts, term_totals
 from termsim.operators.ranking import top_k_per_group
 from termsim.operators.similarity import rounded_score
 from termsim.operators.weights import tf_parts
 
+#: The term that jobs rank when they are given none and the corpus can answer it.
+PREFERRED_QUERY = "gene_egfr+_gene"
+
 
 def _idf(df_col: str, n_docs: F.Column) -> F.Column:
     return F.log10(n_docs / F.col(df_col))
@@ -169,6 +172,42 @@ def popular_request_terms(requests: DataFrame) -> DataFrame:
     )
 
 
+def query_parameters(lines: DataFrame, requests: DataFrame, preferred: str = PREFERRED_QUERY) -> DataFrame:
+    """One row: the query term and the cut-off moments for jobs that are given none.
+
+    ``query_term`` is ``preferred`` if it can be answered, else the most
+    requested term that can (ties by term), NULL if there is none. A term can be
+    answered if ``request_validation`` finds nothing wrong with it.
+    ``cutoff_after`` is the last arrival and ``cutoff_before`` the moment halfway
+    between first and last, rounded down to a microsecond.
+    """
+    term = F.col("term")
+    asked = (
+        requests.select(F.col("query_term").alias("term"), F.lit(1).alias("n"))
+        .unionByName(lines.sparkSession.range(1).select(F.lit(preferred).alias("term"), F.lit(0).alias("n")))
+        .where((term != "") & (strip_whitespace(term) == term))
+        .groupBy("term")
+        .agg(F.sum("n").alias("n"))
+    )
+    doc_freq = (
+        explode_terms(lines)
+        .join(asked.select("term"), "term", "left_semi")
+        .distinct()
+        .groupBy("term")
+        .agg(F.count(F.lit(1)).alias("doc_freq"))
+    )
+    answerable = asked.join(doc_freq, "term").where(F.col("doc_freq") != corpus_size(lines).scalar())
+    chosen = answerable.orderBy(F.desc(term == preferred), F.desc("n"), F.asc("term")).limit(1).select("term")
+    first, last = F.unix_micros(F.min("arrived_at")), F.unix_micros(F.max("arrived_at"))
+    return lines.agg(
+        (first + F.floor((last - first) / F.lit(2)).cast("long")).alias("before"), last.alias("after")
+    ).select(
+        chosen.scalar().alias("query_term"),
+        F.timestamp_micros("before").alias("cutoff_before"),
+        F.timestamp_micros("after").alias("cutoff_after"),
+    )
+
+
 def request_validation(lines: DataFrame, requests: DataFrame) -> DataFrame:
     """Classify each request before ranking.
 

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pytest
 from landing_checks import assert_same_rows, data_root, duck, duck_rows, spark_rows
 
+from termsim.operators.serving import query_parameters
 from termsim.plans import serving as S
 
 JOBS = [
+    ("query_parameters", S.query_parameters, S.QUERY_PARAMETERS_SQL),
     ("popular_request_terms", S.popular_request_terms, S.POPULAR_REQUEST_TERMS_SQL),
     ("request_validation", S.request_validation, S.REQUEST_VALIDATION_SQL),
     ("request_term_repair", S.request_term_repair, S.REQUEST_TERM_REPAIR_SQL),
@@ -27,3 +30,21 @@ def test_job_matches_sql(spark, landing, name, job, sql):
     actual = spark_rows(job(spark, tables_dir))
     expected = duck_rows(duck(tables_dir), sql)
     assert_same_rows(actual, expected)
+
+
+def test_standing_query_can_always_be_answered(spark):
+    moment = dt.datetime(2026, 1, 1)
+    landed = lambda *values: spark.createDataFrame(
+        [(v, moment + dt.timedelta(microseconds=3 * i)) for i, v in enumerate(values)], "value string, arrived_at timestamp"
+    )
+    asked = spark.createDataFrame(
+        [(t,) for t in ["gone", "gone", "gone", "all", "all", "all", " b", " b", " b", "b", "a", "b", "a", None, "", ""]],
+        "query_term string",
+    )
+    lines = landed("1 all a", "2 all b", "3 all  b")
+    found = query_parameters(lines, asked).first()
+    assert tuple(found) == ("a", moment + dt.timedelta(microseconds=3), moment + dt.timedelta(microseconds=6))
+    assert query_parameters(landed("1 gene_egfr+_gene a", "2 b"), asked).first().query_term == "gene_egfr+_gene"
+    # In as many documents as there are lines, the favourite has no vector.
+    assert query_parameters(landed("1 gene_egfr+_gene"), asked).first().query_term is None
+    assert tuple(query_parameters(landed(), asked).first()) == (None, None, None)
