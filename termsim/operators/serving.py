@@ -3,17 +3,15 @@
 ``top_k_answers`` gives every query term the first ``k`` rows of its
 similarity ranking without building a query-by-candidate product:
 
-1. one tokenizing pass gives tf for every (document, term);
-2. query vectors are joined to entity vectors on the document, giving the
-   dot products of every query with the candidates it shares a document
-   with (a sparse matrix product; AQE splits a hot document's partition);
-3. per-term sums give the norms;
-4. a ranking continues past those co-occurring candidates with 0.0 scores
-   (candidates sharing no document, by term) and then NULL scores (zero
-   vectors, by term). Only the ``k + 10`` smallest candidates of each kind
-   can ever be needed, so those two short lists (one bounded array, computed
-   once as a scalar subquery) are unnested for every query, instead of
-   pairing every query with every candidate.
+1. one tokenizing pass gives the unit vectors of entity and query terms;
+2. ``nearest_terms`` finds each query's best candidates, opening a document
+   that many entities share only where it could still change the answer;
+3. a ranking continues past the candidates that share a document with 0.0
+   scores (by term) and then NULL scores (zero vectors, by term). Only the
+   ``k + 10`` smallest candidates of each kind can ever be needed, so those two
+   short lists (one bounded array, computed once as a scalar subquery) are
+   unnested for every query, instead of pairing every query with every
+   candidate.
 """
 
 from __future__ import annotations
@@ -23,9 +21,11 @@ from pyspark.sql import functions as F
 
 from termsim.functions.text import is_entity, strip_whitespace
 from termsim.operators.corpus import corpus_size, explode_terms, term_counts, term_totals
+from termsim.operators.neighbours import entity_vectors, nearest_terms
 from termsim.operators.ranking import top_k_per_group
 from termsim.operators.similarity import rounded_score
 from termsim.operators.weights import tf_parts
+from termsim.sources.shared import stored
 
 #: The term that jobs rank when they are given none and the corpus can answer it.
 PREFERRED_QUERY = "gene_egfr+_gene"
@@ -35,75 +35,6 @@ def _idf(df_col: str, n_docs: F.Column) -> F.Column:
     return F.log10(n_docs / F.col(df_col))
 
 
-def query_candidate_scores(lines: DataFrame, queries: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Scores of each query against the candidates it shares a document with.
-
-    ``queries`` has a ``query_term`` column. Returns ``(scores, cand)``:
-    ``scores`` is ``(query_term, term, similarity)`` for the query itself
-    and every entity term sharing a document with it (NULL when a norm is
-    0); ``cand`` is ``(term, norm_zero)`` for every entity term. Queries
-    found in no line have no rows.
-    """
-    qset = queries.select(F.col("query_term").alias("term")).where(
-        F.col("term").isNotNull()
-    ).distinct()
-    pairs, docs = tf_parts(lines)
-    tf = pairs.join(docs, "doc_id").select(
-        "doc_id", "term", (F.col("term_count") / F.col("doc_len")).alias("tf")
-    )
-    n_docs = corpus_size(lines).select("n_docs").scalar()
-    ent = tf.where(is_entity("term"))
-    qtf = tf.join(qset, "term").select(
-        "doc_id", F.col("term").alias("query_term"), F.col("tf").alias("q_tf")
-    )
-
-    def stats(df: DataFrame, key: str, value: str, prefix: str) -> DataFrame:
-        return (
-            df.groupBy(key)
-            .agg(
-                F.count(F.lit(1)).alias(f"{prefix}df"),
-                F.sum(F.col(value) * F.col(value)).alias(f"{prefix}sq"),
-            )
-            .select(
-                key,
-                (_idf(f"{prefix}df", n_docs) * F.sqrt(f"{prefix}sq")).alias(f"{prefix}norm"),
-                _idf(f"{prefix}df", n_docs).alias(f"{prefix}idf"),
-            )
-        )
-
-    ent_stats = stats(ent, "term", "tf", "t_")
-    q_stats = stats(qtf, "query_term", "q_tf", "q_")
-    dots = (
-        qtf.join(ent, "doc_id")
-        .groupBy("query_term", "term")
-        .agg(F.sum(F.col("q_tf") * F.col("tf")).alias("tf_dot"))
-        .join(ent_stats, "term")
-    )
-    # The query against itself, for queries that are not entity terms.
-    self_rows = (
-        q_stats.where(~is_entity("query_term"))
-        .select(
-            "query_term",
-            F.col("query_term").alias("term"),
-            rounded_score(
-                F.try_divide(F.col("q_norm") * F.col("q_norm"), F.col("q_norm") * F.col("q_norm"))
-            ).alias("similarity"),
-        )
-    )
-    scored = dots.join(q_stats, "query_term").select(
-        "query_term",
-        "term",
-        rounded_score(
-            F.try_divide(
-                F.col("t_idf") * F.col("q_idf") * F.col("tf_dot"),
-                F.col("t_norm") * F.col("q_norm"),
-            )
-        ).alias("similarity"),
-    )
-    cand = ent_stats.select("term", (F.col("t_norm") == 0).alias("norm_zero"))
-    return scored.unionByName(self_rows), cand
-
-
 def top_k_answers(
     lines: DataFrame,
     queries: DataFrame,
@@ -116,32 +47,30 @@ def top_k_answers(
     last, ties by term. With ``drop_self_and_nulls`` the query itself and
     NULL scores are removed before taking the first ``k``.
     """
-    scores, cand = query_candidate_scores(lines, queries)
-    queries_found = scores.select("query_term").distinct()
-    fill = k + 10
+    asked = queries.select(F.col("query_term").alias("term")).where("term IS NOT NULL").distinct()
+    weighed = stored(entity_vectors(lines, asked), "asked-vectors")
+    terms = weighed.select("term", "has_vector").distinct()
+    found = terms.join(asked, "term", "left_semi").select(F.col("term").alias("query_term"), "has_vector")
+    candidates = terms.where(is_entity("term"))
+    scores = nearest_terms(
+        weighed.where("has_vector").drop("has_vector"), asked, candidates.select("term"), k
+    ).drop("rank_no").unionByName(
+        found.select("query_term", F.col("query_term").alias("term"), F.when(F.col("has_vector"), 1.0).alias("similarity"))
+    )
     # The smallest candidates by term, per kind of filler score. Bounded
     # lists, so attaching them to every query is a bounded broadcast.
-    zeros = cand.where(~F.col("norm_zero")).select("term").orderBy("term").limit(fill)
-    nulls = cand.where(F.col("norm_zero")).select("term").orderBy("term").limit(fill)
-    q_zero = scores.where(F.col("query_term") == F.col("term")).select(
-        "query_term", F.col("similarity").isNull().alias("q_zero")
-    )
+    fill = k + 10
     fill_terms = (
-        zeros.withColumn("null_fill", F.lit(False))
-        .unionByName(nulls.withColumn("null_fill", F.lit(True)))
-        .agg(F.collect_list(F.struct("term", "null_fill")))
+        candidates.where("has_vector")
+        .orderBy("term")
+        .limit(fill)
+        .unionByName(candidates.where("NOT has_vector").orderBy("term").limit(fill))
+        .agg(F.collect_list(F.struct("term", F.col("has_vector").alias("scored"))))
         .scalar()
     )
     filler = (
-        queries_found.join(q_zero, "query_term")
-        .select("query_term", "q_zero", F.inline(fill_terms))
-        .select(
-            "query_term",
-            "term",
-            F.when(F.col("q_zero") | F.col("null_fill"), F.lit(None).cast("double"))
-            .otherwise(F.lit(0.0))
-            .alias("similarity"),
-        )
+        found.select("query_term", "has_vector", F.inline(fill_terms))
+        .select("query_term", "term", F.when(F.col("has_vector") & F.col("scored"), 0.0).alias("similarity"))
         .join(scores.select("query_term", "term"), ["query_term", "term"], "left_anti")
     )
     rows = scores.unionByName(filler)
