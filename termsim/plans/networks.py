@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from termsim.operators import neighbours
-from termsim.plans.common import SQL_ENTITY, SQL_PARSED, SQL_TOKENS, SQL_WEIGHTS, with_ctes
+from termsim.operators import associations, neighbours
+from termsim.plans.common import SQL_DEDUPED, SQL_ENTITY, SQL_PARSED, SQL_TOKENS, SQL_WEIGHTS, with_ctes
 from termsim.sources.lines import read_corpus_lines
 
 
@@ -68,3 +68,56 @@ named AS (SELECT a AS term, min(b) AS component FROM reached GROUP BY a)
 SELECT term, component, count(*) OVER (PARTITION BY component)::BIGINT AS component_size FROM named
 """
 )
+
+
+def gene_disease_associations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Genes and diseases of the same lines, with how far their common mentions exceed chance."""
+    return associations.gene_disease_associations(read_corpus_lines(spark, tables_dir))
+
+
+SQL_MENTIONS = f"""
+numbered AS (SELECT row_number() OVER () AS line, terms FROM parsed),
+ents AS (
+  SELECT DISTINCT line, term FROM (SELECT line, unnest(terms) AS term FROM numbered)
+  WHERE {SQL_ENTITY.format(t='term')}
+),
+single AS (SELECT term, count(*) AS n FROM ents GROUP BY term),
+together AS (
+  SELECT x.term AS a, y.term AS b, count(*) AS n_both
+  FROM ents x JOIN ents y USING (line) WHERE x.term <> y.term GROUP BY ALL
+),
+total AS (SELECT count(*)::DOUBLE AS n FROM src)"""
+
+GENE_DISEASE_ASSOCIATIONS_SQL = with_ctes(SQL_DEDUPED, SQL_PARSED, SQL_MENTIONS) + """
+, tables AS (
+  SELECT a AS gene, b AS disease, n_both::DOUBLE AS k, g.n::DOUBLE AS r, d.n::DOUBLE AS c, total.n AS n
+  FROM together JOIN single g ON g.term = a JOIN single d ON d.term = b, total
+  WHERE starts_with(a, 'gene_') AND starts_with(b, 'dis_')
+)
+SELECT gene, disease, k::BIGINT AS lines_both, r::BIGINT AS lines_gene, c::BIGINT AS lines_disease,
+  k * n / (r * c) AS lift,
+  2 * (k * ln(k * n / (r * c))
+    + CASE WHEN r > k THEN (r - k) * ln((r - k) * n / (r * (n - c))) ELSE 0 END
+    + CASE WHEN c > k THEN (c - k) * ln((c - k) * n / ((n - r) * c)) ELSE 0 END
+    + CASE WHEN n - r - c + k > 0 THEN (n - r - c + k) * ln((n - r - c + k) * n / ((n - r) * (n - c))) ELSE 0 END
+  ) AS log_likelihood
+FROM tables
+"""
+
+
+def hidden_gene_disease_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Genes and diseases never mentioned together that are strongly linked to the same terms."""
+    return associations.hidden_links(read_corpus_lines(spark, tables_dir))
+
+
+HIDDEN_GENE_DISEASE_LINKS_SQL = with_ctes(SQL_DEDUPED, SQL_PARSED, SQL_MENTIONS) + """
+, linked AS (
+  SELECT a, b FROM together JOIN single x ON x.term = a JOIN single y ON y.term = b, total
+  WHERE n_both >= 3 AND n_both * total.n >= 2 * x.n * y.n
+)
+SELECT g.b AS gene, d.b AS disease, count(*)::INT AS n_bridges, list(g.a ORDER BY g.a) AS bridges
+FROM linked g JOIN linked d ON d.a = g.a
+WHERE starts_with(g.b, 'gene_') AND starts_with(d.b, 'dis_')
+  AND NOT EXISTS (SELECT 1 FROM together t WHERE t.a = g.b AND t.b = d.b)
+GROUP BY ALL
+"""
