@@ -8,6 +8,7 @@ import os
 import pytest
 from landing_checks import assert_same_rows, data_root, duck, duck_rows, spark_rows
 
+from termsim.operators import release
 from termsim.operators.serving import query_parameters
 from termsim.plans import serving as S
 
@@ -19,6 +20,7 @@ JOBS = [
     ("label_conflicts", S.label_conflicts, S.LABEL_CONFLICTS_SQL),
     ("label_pair_similarity", S.label_pair_similarity, S.LABEL_PAIR_SIMILARITY_SQL),
     ("request_answers_top_k", S.request_answers_top_k, S.REQUEST_ANSWERS_TOP_K_SQL),
+    ("ranking_release", S.ranking_release, S.RANKING_RELEASE_SQL),
     ("ranking_precision_at_k", S.ranking_precision_at_k, S.RANKING_PRECISION_AT_K_SQL),
 ]
 
@@ -48,3 +50,25 @@ def test_standing_query_can_always_be_answered(spark):
     # In as many documents as there are lines, the favourite has no vector.
     assert query_parameters(landed("1 gene_egfr+_gene"), asked).first().query_term is None
     assert tuple(query_parameters(landed(), asked).first()) == (None, None, None)
+
+
+def test_a_release_is_complete_or_not_there(spark, scratch_dir, monkeypatch):
+    tables_dir, folder = os.path.join(data_root(), "odd"), os.path.join(scratch_dir, "release")
+    answered = spark_rows(S.ranking_release(spark, tables_dir, folder))
+    assert answered == spark_rows(release.read_release(spark, folder))
+    assert {r.status for r in release.read_release(spark, folder, "quarantine").collect()} <= {"unlisted", "mismatch"}
+    rejected = release.read_release(spark, folder, "rejected").collect()
+    assert rejected and "ok" not in {r.status for r in rejected}
+    with pytest.raises(FileExistsError):
+        S.ranking_release(spark, tables_dir, folder)
+
+    def stop(*args):
+        raise RuntimeError("stopped")
+
+    monkeypatch.setattr(release, "top_k_answers", stop)
+    halfway = os.path.join(scratch_dir, "halfway")
+    with pytest.raises(RuntimeError):
+        S.ranking_release(spark, tables_dir, halfway)
+    assert os.path.exists(os.path.join(halfway, "quarantine"))
+    with pytest.raises(FileNotFoundError):
+        release.read_release(spark, halfway)
