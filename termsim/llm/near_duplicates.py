@@ -12,12 +12,14 @@ length, and keeps the first dart of each signature coordinate. Two documents
 agree on a coordinate with probability equal to their similarity.
 
 Bands of coordinates bring likely pairs together, which are then checked exactly
-on the texts; classes are the connected components of the pairs that hold. Each
+on the texts; classes are the connected components of the pairs that hold. Two
+texts at the limit of 0.8 share a band with a probability above 0.9999. Each
 round compares all documents of a band's bucket with a few pivots, those that
-meet most others first. Pairs already in one class need no check, so a group
-around one original is settled by few pivots. Rounds take more and more pivots
-and end when no bucket has an unchecked pair of different classes. Only buckets
-full of documents that are alike but no near copies need a check of every pair.
+meet most others first. Linked documents take over the pivot's class; pairs
+already in one class need no check, so a group around one original is settled by
+few pivots. Rounds take more and more pivots and end when no bucket has an
+unchecked pair of different classes. Only buckets full of documents that are
+alike but no near copies need a check of every pair.
 
 Defined cases: texts that are null or hold no word are in classes of their own.
 Documents whose words are all equal are copies. Rows that repeat an id are one
@@ -48,8 +50,8 @@ from termsim.sources.shared import checkpoint_root
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
-BANDS = 24
-BAND_ROWS = 4
+BANDS = 32
+BAND_ROWS = 6
 
 
 def dart_signatures(units: np.ndarray, row: np.ndarray, rows: int, size: int) -> np.ndarray:
@@ -159,57 +161,67 @@ def _similarities(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         )
 
 
-def _bucket_classes(members: DataFrame, shingles: DataFrame, similarity: float) -> DataFrame:
-    """Class documents by all near copies among those that share a bucket.
+def _bucket_links(members: DataFrame, shingles: DataFrame, similarity: float) -> DataFrame | None:
+    """Find near copies among documents that share a bucket, enough to connect each class.
 
     ``members`` has ``band``, ``key``, ``doc``, its ``weight`` and ``mates``, how
-    many documents it meets; the result has ``node`` and ``component``.
+    many documents it meets; the result has ``a`` and ``b``.
     """
     left = shingles.select(F.col("doc").alias("a"), F.col("shingles").alias("left"))
     right = shingles.select(F.col("doc").alias("b"), F.col("shingles").alias("right"))
-    classes = checked = None
-    members = members.withColumn("class", F.col("doc"))
+    links = checked = None
+    # Classes are named after the member that meets most others.
+    members = members.withColumn("class", F.struct("mates", "doc"))
     pivots_wanted = 1
     while True:
         mixed = members.groupBy("band", "key").agg(F.min("class").alias("low"), F.max("class").alias("high"))
         members = members.join(mixed.where("low < high").select("band", "key"), ["band", "key"]).checkpoint()
         if members.isEmpty():
-            return classes
+            return links
         pivots = (
             members.groupBy("band", "key", F.pmod(F.xxhash64(F.lit(pivots_wanted), "doc"), F.lit(pivots_wanted)))
             .agg(F.max_by(F.struct("doc", "weight", "class"), F.struct("mates", "doc")).alias("pivot"))
             .select("band", "key", "pivot")
-            .checkpoint()
         )
         # The lighter text bounds the shared weight, the heavier one the joint weight.
         lighter, heavier = F.least("weight", "pivot.weight"), F.greatest("weight", "pivot.weight")
         pairs = (
             members.join(pivots, ["band", "key"])
             .where((F.col("class") != F.col("pivot.class")) & (lighter / heavier >= similarity))
-            .select(F.least("doc", "pivot.doc").alias("a"), F.greatest("doc", "pivot.doc").alias("b"))
-            .distinct()
+            .select(
+                F.least("doc", "pivot.doc").alias("a"),
+                F.greatest("doc", "pivot.doc").alias("b"),
+                F.least("class", "pivot.class").alias("low"),
+                F.greatest("class", "pivot.class").alias("high"),
+            )
+            .dropDuplicates(["a", "b"])
         )
         pairs = (pairs if checked is None else pairs.join(checked, ["a", "b"], "left_anti")).checkpoint()
-        checked = pairs if checked is None else checked.union(pairs)
-        links = (
-            pairs.join(left, "a")
+        checked = pairs.select("a", "b") if checked is None else checked.union(pairs.select("a", "b"))
+        near = (
+            pairs.select("a", "b")
+            .join(left, "a")
             .join(right, "b")
             .select("a", "b", "left", "right")
             .mapInArrow(_similarities, "a long, b long, similarity double")
             .where(F.col("similarity") >= similarity)
-            .select("a", "b")
+            .join(pairs, ["a", "b"])
+            .select("a", "b", "low", "high")
             .checkpoint()
         )
+        links = near.select("a", "b") if links is None else links.union(near.select("a", "b"))
+        # Linked classes join the one named highest, and what that one joins itself.
+        joined = near.groupBy(F.col("low").alias("class")).agg(F.max("high").alias("high"))
+        onward = joined.select(F.col("class").alias("high"), F.col("high").alias("next"))
+        joined = joined.join(onward, "high", "left").select("class", F.coalesce("next", "high").alias("joins"))
         # A pivot has now met its whole bucket.
         met = pivots.select("band", "key", F.col("pivot.doc").alias("doc"))
-        members = members.join(met, ["band", "key", "doc"], "left_anti")
-        if classes is None or not links.isEmpty():
-            classes = connected_components(links if classes is None else links.union(classes)).checkpoint()
-            members = (
-                members.join(classes, F.col("doc") == F.col("node"), "left")
-                .withColumn("class", F.coalesce("component", "doc"))
-                .drop("node", "component")
-            )
+        members = (
+            members.join(met, ["band", "key", "doc"], "left_anti")
+            .join(joined, "class", "left")
+            .withColumn("class", F.coalesce("joins", "class"))
+            .drop("joins")
+        )
         pivots_wanted *= 16
 
 
@@ -240,7 +252,7 @@ def near_duplicates(
         .checkpoint()
     )
     keys = copies.select(F.col("first_doc").alias("doc"), "weight", F.posexplode("bands").alias("band", "key"))
-    buckets = keys.groupBy("band", "key").agg(F.count("*").alias("size")).where("size > 1").checkpoint()
+    buckets = keys.groupBy("band", "key").agg(F.count("*").alias("size")).where("size > 1")
     members = keys.join(buckets, ["band", "key"]).checkpoint()
     involved = members.groupBy("doc").agg(F.sum("size").alias("mates")).checkpoint()
     shingles = (
@@ -249,9 +261,10 @@ def near_duplicates(
         .dropDuplicates(["doc"])
         .checkpoint()
     )
-    classes = _bucket_classes(members.drop("size").join(involved, "doc"), shingles, similarity)
-    if classes is None:
-        classes = involved.select(F.col("doc").alias("node"), F.col("doc").alias("component"))
+    links = _bucket_links(members.drop("size").join(involved, "doc"), shingles, similarity)
+    if links is None:
+        links = involved.select(F.col("doc").alias("a"), F.col("doc").alias("b"))
+    classes = connected_components(links)
     first = copies.join(
         classes.withColumnRenamed("node", "first_doc"), "first_doc", "left"
     ).select(
