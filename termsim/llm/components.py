@@ -38,12 +38,12 @@ def connected_components(links: DataFrame) -> DataFrame:
             members = best
         else:
             step = best.select(F.col("node").alias("label"), F.col("label").alias("next"))
-            members = members.join(step, "label", "left").select(
+            members = members.join(step.hint("merge"), "label", "left").select(
                 "node", F.coalesce("next", "label").alias("label")
             ).checkpoint()
         edges = (
-            edges.join(best.select(F.col("node").alias("a"), F.col("label").alias("la")), "a")
-            .join(best.select(F.col("node").alias("b"), F.col("label").alias("lb")), "b")
+            edges.join(best.select(F.col("node").alias("a"), F.col("label").alias("la")).hint("merge"), "a")
+            .join(best.select(F.col("node").alias("b"), F.col("label").alias("lb")).hint("merge"), "b")
             .where("la <> lb")
             .select(F.least("la", "lb").alias("a"), F.greatest("la", "lb").alias("b"))
             .distinct()
@@ -53,4 +53,4 @@ def connected_components(links: DataFrame) -> DataFrame:
     if members is None:
         return links.select(F.col("a").alias("node"), F.col("b").alias("component")).limit(0)
     smallest = members.groupBy("label").agg(F.min("node").alias("component")).checkpoint()
-    return members.join(smallest, "label").select("node", "component")
+    return members.join(smallest.hint("merge"), "label").select("node", "component")

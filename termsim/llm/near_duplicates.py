@@ -52,6 +52,7 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS = 32
 BAND_ROWS = 6
+CLASS = "struct<mates: long, doc: long>"
 
 
 def dart_signatures(units: np.ndarray, row: np.ndarray, rows: int, size: int) -> np.ndarray:
@@ -157,7 +158,7 @@ def _similarities(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             shared = int((a[at] == b).sum())
             found[i] = shared / (len(a) + len(b) - shared)
         yield pa.RecordBatch.from_arrays(
-            [batch.column(0), batch.column(1), pa.array(found)], names=["a", "b", "similarity"]
+            [batch.column(i) for i in (0, 1, 4, 5)] + [pa.array(found)], names=["a", "b", "low", "high", "similarity"]
         )
 
 
@@ -170,12 +171,13 @@ def _bucket_links(members: DataFrame, shingles: DataFrame, similarity: float) ->
     left = shingles.select(F.col("doc").alias("a"), F.col("shingles").alias("left"))
     right = shingles.select(F.col("doc").alias("b"), F.col("shingles").alias("right"))
     links = checked = None
+    # Every small broadcast would take up memory of the driver, so joins merge.
     # Classes are named after the member that meets most others.
     members = members.withColumn("class", F.struct("mates", "doc"))
     pivots_wanted = 1
     while True:
         mixed = members.groupBy("band", "key").agg(F.min("class").alias("low"), F.max("class").alias("high"))
-        members = members.join(mixed.where("low < high").select("band", "key"), ["band", "key"]).checkpoint()
+        members = members.join(mixed.where("low < high").select("band", "key").hint("merge"), ["band", "key"]).checkpoint()
         if members.isEmpty():
             return links
         pivots = (
@@ -186,7 +188,7 @@ def _bucket_links(members: DataFrame, shingles: DataFrame, similarity: float) ->
         # The lighter text bounds the shared weight, the heavier one the joint weight.
         lighter, heavier = F.least("weight", "pivot.weight"), F.greatest("weight", "pivot.weight")
         pairs = (
-            members.join(pivots, ["band", "key"])
+            members.join(pivots.hint("merge"), ["band", "key"])
             .where((F.col("class") != F.col("pivot.class")) & (lighter / heavier >= similarity))
             .select(
                 F.least("doc", "pivot.doc").alias("a"),
@@ -196,16 +198,14 @@ def _bucket_links(members: DataFrame, shingles: DataFrame, similarity: float) ->
             )
             .dropDuplicates(["a", "b"])
         )
-        pairs = (pairs if checked is None else pairs.join(checked, ["a", "b"], "left_anti")).checkpoint()
+        pairs = (pairs if checked is None else pairs.join(checked.hint("merge"), ["a", "b"], "left_anti")).checkpoint()
         checked = pairs.select("a", "b") if checked is None else checked.union(pairs.select("a", "b"))
         near = (
-            pairs.select("a", "b")
-            .join(left, "a")
+            pairs.join(left, "a")
             .join(right, "b")
-            .select("a", "b", "left", "right")
-            .mapInArrow(_similarities, "a long, b long, similarity double")
+            .select("a", "b", "left", "right", "low", "high")
+            .mapInArrow(_similarities, f"a long, b long, low {CLASS}, high {CLASS}, similarity double")
             .where(F.col("similarity") >= similarity)
-            .join(pairs, ["a", "b"])
             .select("a", "b", "low", "high")
             .checkpoint()
         )
@@ -213,12 +213,12 @@ def _bucket_links(members: DataFrame, shingles: DataFrame, similarity: float) ->
         # Linked classes join the one named highest, and what that one joins itself.
         joined = near.groupBy(F.col("low").alias("class")).agg(F.max("high").alias("high"))
         onward = joined.select(F.col("class").alias("high"), F.col("high").alias("next"))
-        joined = joined.join(onward, "high", "left").select("class", F.coalesce("next", "high").alias("joins"))
+        joined = joined.join(onward.hint("merge"), "high", "left").select("class", F.coalesce("next", "high").alias("joins"))
         # A pivot has now met its whole bucket.
         met = pivots.select("band", "key", F.col("pivot.doc").alias("doc"))
         members = (
-            members.join(met, ["band", "key", "doc"], "left_anti")
-            .join(joined, "class", "left")
+            members.join(met.hint("merge"), ["band", "key", "doc"], "left_anti")
+            .join(joined.hint("merge"), "class", "left")
             .withColumn("class", F.coalesce("joins", "class"))
             .drop("joins")
         )
