@@ -17,7 +17,7 @@ texts at the limit of 0.8 share a band with a probability above 0.9999. Each
 round compares all documents of a band's bucket with a few pivots, those that
 meet most others first. Linked documents take over the pivot's class; pairs
 already in one class need no check, so a group around one original is settled by
-few pivots. Rounds take more and more pivots and end when no bucket has an
+few pivots. In the first round, a document meets one pivot of all its buckets. Later rounds take more and more pivots and end when no bucket has an
 unchecked pair of different classes. Only buckets full of documents that are
 alike but no near copies need a check of every pair.
 
@@ -187,17 +187,19 @@ def _bucket_links(members: DataFrame, shingles: DataFrame, similarity: float) ->
         )
         # The lighter text bounds the shared weight, the heavier one the joint weight.
         lighter, heavier = F.least("weight", "pivot.weight"), F.greatest("weight", "pivot.weight")
-        pairs = (
-            members.join(pivots.hint("merge"), ["band", "key"])
-            .where((F.col("class") != F.col("pivot.class")) & (lighter / heavier >= similarity))
-            .select(
-                F.least("doc", "pivot.doc").alias("a"),
-                F.greatest("doc", "pivot.doc").alias("b"),
-                F.least("class", "pivot.class").alias("low"),
-                F.greatest("class", "pivot.class").alias("high"),
-            )
-            .dropDuplicates(["a", "b"])
+        meetings = members.join(pivots.hint("merge"), ["band", "key"]).where(
+            (F.col("class") != F.col("pivot.class")) & (lighter / heavier >= similarity)
         )
+        if links is None:
+            # At first a document meets only the best pivot of all its buckets, which settles most.
+            best = F.max_by(F.struct("class", "pivot"), "pivot.class").alias("best")
+            meetings = meetings.groupBy("doc").agg(best).select("doc", "best.*")
+        pairs = meetings.select(
+            F.least("doc", "pivot.doc").alias("a"),
+            F.greatest("doc", "pivot.doc").alias("b"),
+            F.least("class", "pivot.class").alias("low"),
+            F.greatest("class", "pivot.class").alias("high"),
+        ).dropDuplicates(["a", "b"])
         pairs = (pairs if checked is None else pairs.join(checked.hint("merge"), ["a", "b"], "left_anti")).checkpoint()
         checked = pairs.select("a", "b") if checked is None else checked.union(pairs.select("a", "b"))
         near = (
@@ -209,20 +211,23 @@ def _bucket_links(members: DataFrame, shingles: DataFrame, similarity: float) ->
             .select("a", "b", "low", "high")
             .checkpoint()
         )
-        links = near.select("a", "b") if links is None else links.union(near.select("a", "b"))
         # Linked classes join the one named highest, and what that one joins itself.
         joined = near.groupBy(F.col("low").alias("class")).agg(F.max("high").alias("high"))
         onward = joined.select(F.col("class").alias("high"), F.col("high").alias("next"))
         joined = joined.join(onward.hint("merge"), "high", "left").select("class", F.coalesce("next", "high").alias("joins"))
-        # A pivot has now met its whole bucket.
-        met = pivots.select("band", "key", F.col("pivot.doc").alias("doc"))
+        if links is None:
+            links = near.select("a", "b")
+        else:
+            links = links.union(near.select("a", "b"))
+            # A pivot has now met its whole bucket.
+            met = pivots.select("band", "key", F.col("pivot.doc").alias("doc"))
+            members = members.join(met.hint("merge"), ["band", "key", "doc"], "left_anti")
+            pivots_wanted *= 16
         members = (
-            members.join(met.hint("merge"), ["band", "key", "doc"], "left_anti")
-            .join(joined.hint("merge"), "class", "left")
+            members.join(joined.hint("merge"), "class", "left")
             .withColumn("class", F.coalesce("joins", "class"))
             .drop("joins")
         )
-        pivots_wanted *= 16
 
 
 def near_duplicates(
