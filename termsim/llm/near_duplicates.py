@@ -17,9 +17,10 @@ texts at the limit of 0.8 share a band with a probability above 0.9999. Each
 round compares all documents of a band's bucket with a few pivots, those that
 meet most others first. Linked documents take over the pivot's class; pairs
 already in one class need no check, so a group around one original is settled by
-few pivots. In the first round, a document meets one pivot of all its buckets. Later rounds take more and more pivots and end when no bucket has an
-unchecked pair of different classes. Only buckets full of documents that are
-alike but no near copies need a check of every pair.
+few pivots. In the first round, a document meets one pivot of all its buckets.
+Later rounds take more and more pivots and end when no bucket has an unchecked
+pair of different classes. Only buckets full of documents that are alike but no
+near copies need a check of every pair.
 
 Defined cases: texts that are null or hold no word are in classes of their own.
 Documents whose words are all equal are copies. Rows that repeat an id are one

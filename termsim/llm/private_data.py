@@ -47,7 +47,8 @@ PATTERNS = {
     "account": rf"(?<![\p{{L}}\d])(?=[A-Z]{{2}}\d\d)(?:{ACCOUNTS}|[A-Z]{{2}}\d\d(?: ?\d{{4}}){{3,6}}(?!\d))"
     r"|(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
     "address": r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?!\d|\.\d)",
-    "secret": r"(?<![\p{L}\d])(?=[a-fA-F]*\d)[0-9a-fA-F]{32,}(?![\p{L}\d])",
+    "secret": r"(?<![\p{L}\d])(?:(?=[a-fA-F]*\d)[0-9a-fA-F]{32,}|A[KS]IA[0-9A-Z]{16}|gh[opsru]_[0-9A-Za-z]{36,}"
+    r"|(?:sk|pk|rk)[-_](?:live|test|proj)[-_][0-9A-Za-z_-]{20,}|AIza[0-9A-Za-z_-]{35})(?![\p{L}\d])",
     "name": rf"(?<!\p{{L}})(?:{FEMALE_TITLES}|{MALE_TITLES})\.? \p{{Lu}}\p{{Ll}}+(?: \p{{Lu}}\p{{Ll}}+)?",
 }
 #: Entities start with a digit, a sign of a phone number, or not after a letter;
@@ -146,6 +147,9 @@ def surrogate(kind: Column, entity: Column, key: str, draw: Column) -> Column:
         F.transform(F.split(entity, r"\."), lambda _, i: (_draw(seed, i, 254) + 1).cast("string")), "."
     )
     body = F.substring(plain, 1, 15)
+    blocks = F.transform(
+        F.sequence(F.lit(0), F.floor(F.length(entity) / 64)), lambda i: F.sha2(F.concat(seed, i.cast("string")), 256)
+    )
     title = F.regexp_extract(entity, r"^\S+", 0)
     female = title.rlike(f"(?i)^(?:{FEMALE_TITLES.lower()})\\.?$")
     cyrillic = title.rlike(r"\p{IsCyrillic}")
@@ -167,7 +171,10 @@ def surrogate(kind: Column, entity: Column, key: str, draw: Column) -> Column:
         F.when(kind == "address", octets)
         .when(kind == "card", F.concat(body, _check_digit(body)))
         .when(kind == "name", name)
-        .when(kind == "secret", F.substring(F.repeat(seed, 8), F.lit(1), F.length(entity)))
+        .when(
+            (kind == "secret") & entity.rlike("^[0-9a-f]+$"),
+            F.substring(F.array_join(blocks, ""), F.lit(1), F.length(entity)),
+        )
         .when(kind == "email", F.concat(more_letters, plain))
         .otherwise(F.concat(plain, more_digits))
     )
