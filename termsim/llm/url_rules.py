@@ -124,8 +124,13 @@ def judge_urls(
             "verdict",
         ).alias("found"),
     )
+    # URLs that the filter rejects have no pair and stay out of the join.
+    rejected = candidates.where("pair IS NULL").drop("pair")
     return (
-        candidates.join(exact, "pair", "left")
+        candidates.where("pair IS NOT NULL")
+        .join(exact, "pair", "left")
+        .drop("pair")
+        .unionByName(rejected, allowMissingColumns=True)
         .groupBy("page", "version")
         .agg(F.first("host").alias("host"), F.first("path").alias("path"), F.max("found").alias("found"))
         .select(
