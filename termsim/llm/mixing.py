@@ -33,6 +33,7 @@ MAX_REPEATS = 3
 WEIGHTS = (1, 2, 3)
 STREAM_PARTS = 256
 CHUNK = 8192
+TASK_CHUNKS = 32
 
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
@@ -100,7 +101,8 @@ def source_plan(sized: DataFrame, weights: tuple[float, ...], block_words: int)
 
 def mix_slots(plan: DataFrame, shard_blocks: int = SHARD_BLOCKS) -> DataFrame:
     """The mix: one row per slot with its output ``shard``, source ``number`` and ``block``."""
-    shards = 1 + (plan.agg(F.sum("slots")).first()[0] or 0) // shard_blocks
+    slots = plan.agg(F.sum("slots")).first()[0] or 0
+    shards = 1 + slots // shard_blocks
     chunks = plan.where("slots > 0").select(
         "number",
         "blocks",
@@ -109,7 +111,7 @@ def mix_slots(plan: DataFrame, shard_blocks: int = SHARD_BLOCKS) -> DataFrame:
     )
     first = F.col("chunk") * CHUNK
     return (
-        chunks.repartition("number", "chunk")
+        chunks.repartition(1 + slots // (CHUNK * TASK_CHUNKS), "number", "chunk")
         .select(
             "number",
             "blocks",
@@ -161,6 +163,38 @@ def text_blocks(sized: DataFrame, plan: DataFrame, block_words: int = BLOCK_WORD
     )
 
 
+def _sizes(docs: DataFrame, id_col: str, text_col: str, source_col: str) -> DataFrame:
+    checkpoint_root(docs.sparkSession)
+    return docs.select(
+        F.col(id_col).alias("doc"),
+        F.col(source_col).alias("source"),
+        F.coalesce(F.regexp_count(text_col, F.lit(WORD_PATTERN)), F.lit(0)).cast("long").alias("size"),
+    ).checkpoint()
+
+
+def mixed_blocks(
+    docs: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    source_col: str = "source",
+    weights: tuple[float, ...] = WEIGHTS,
+    block_words: int = BLOCK_WORDS,
+) -> DataFrame:
+    """The mix itself: which texts fill the blocks of every output shard.
+
+    One row for each text in each block read: ``shard``, ``number`` of the source,
+    ``block``, the id, and how many ``words`` of the text the block holds. A block
+    that a shard reads twice comes twice.
+    """
+    sized = _sizes(docs, id_col, text_col, source_col)
+    plan = source_plan(sized, weights, block_words)
+    return (
+        mix_slots(plan)
+        .join(text_blocks(sized, plan, block_words).hint("merge"), ["number", "block"])
+        .select("shard", "number", "block", F.col("doc").alias(id_col), "words")
+    )
+
+
 def mix_sources(
     docs: DataFrame,
     id_col: str = "doc_id",
@@ -172,19 +206,15 @@ def mix_sources(
     """How many words the mix takes of every text.
 
     Sources weigh ``weights`` in turn, in order of their names. Returns the id,
-    ``size`` in words, ``source_size``, the source's ``target`` and ``taken``.
+    ``size`` in words, ``source_size``, the source's ``target``, ``taken``, and
+    ``source_number`` in order of names.
     """
-    checkpoint_root(docs.sparkSession)
-    sized = docs.select(
-        F.col(id_col).alias("doc"),
-        F.col(source_col).alias("source"),
-        F.coalesce(F.regexp_count(text_col, F.lit(WORD_PATTERN)), F.lit(0)).cast("long").alias("size"),
-    ).checkpoint()
+    sized = _sizes(docs, id_col, text_col, source_col)
     plan = source_plan(sized, weights, block_words)
     uses = mix_slots(plan).groupBy("number", "block").agg(F.count("*").alias("uses"))
     taken = (
         text_blocks(sized, plan, block_words)
-        .join(uses, ["number", "block"], "left")
+        .join(uses.hint("merge"), ["number", "block"], "left")  # both grow with the texts
         .groupBy("number", "doc")
         .agg(
             F.sum(F.col("words") * F.coalesce("uses", F.lit(0))).alias("all_taken"), F.sum("words").alias("all_words")
@@ -202,6 +232,7 @@ def mix_sources(
         "source_size",
         "target",
         F.coalesce(share, F.lit(0)).cast("long").alias("taken"),
+        F.col("number").alias("source_number"),
     )
 
 

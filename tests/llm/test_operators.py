@@ -13,7 +13,7 @@ import pytest
 from termsim.llm.components import connected_components
 from termsim.llm.decontamination import contamination
 from termsim.llm.language_id import fit_languages, identify_languages
-from termsim.llm.mixing import mix_sources, permuted, target_words
+from termsim.llm.mixing import mix_sources, mixed_blocks, permuted, target_words
 from termsim.llm.near_duplicates import dart_signatures, near_duplicates
 from termsim.llm.private_data import distinct_surrogates, replace_private_data
 from termsim.llm.repeated_passages import remove_repeats
@@ -162,6 +162,10 @@ def test_mix_reaches_targets(odd_docs, no_docs):
         assert abs(sum(r.taken for r in own) - own[0].target) <= 0.02 * own[0].target + 64
     assert all(r.taken <= 3 * r.size for r in rows)
     assert mix_sources(no_docs).count() == 0
+    read = Counter()
+    for r in mixed_blocks(odd_docs).collect():
+        read[r.doc_id] += r.words
+    assert all(read[r.doc_id] == r.taken for r in rows)
 
 
 def test_url_rules(spark):
@@ -225,6 +229,14 @@ def test_spellings_of_one_entity_share_a_surrogate(spark):
     assert "Lee" not in row.text and spaced.replace(" ", "") == plain != "GB29NWBK60161331926819"
 
 
+def test_secrets_of_any_length_and_form_are_replaced(spark):
+    # Made-up keys in the forms that services use.
+    secrets = ["0f" * 800, "AKIA" + "Q7" * 8, "ghp_" + "aB3" * 12, "sk_live_" + "x9Y" * 8]
+    docs = spark.createDataFrame([(i, f"key {s}.") for i, s in enumerate(secrets)], "doc_id long, text string")
+    for i, row in by_id(replace_private_data(docs, "key")).items():
+        assert len(row.text) == len(secrets[i]) + 5 and row.n_private == 1 and secrets[i] not in row.text
+
+
 def test_surrogates_grow_when_a_form_is_used_up(spark):
     # Invented names: more of them than there are first names and two-letter surnames to put in their place.
     names = [f"mr {a}{b}{c} li" for a in "abcdefghijkl" for b in "aeioubcdfg" for c in "abcdefghijklm"]
