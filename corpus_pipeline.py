@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from termsim.llm.decontamination import contamination
@@ -20,6 +20,9 @@ from termsim.llm.near_duplicates import near_duplicates
 from termsim.llm.sharding import shard_records
 from termsim.sources.shared import checkpoint_root
 
+#: Documents of one source whose repeats are settled one after another.
+PART_DOCS = 100_000
+
 
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep documents in one of the labelled languages; drop those without any letter or a clear language."""
@@ -43,14 +46,19 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 def source_mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Repeat or leave out documents so that sources reach their target weights.
 
-    A document comes out as often as the mix reads it on average; the fraction
-    is settled by a hash of its id, so whole sources stay on target.
+    A document comes out as often as the mix reads it on average. What is left of
+    one document's fraction is carried on to the next larger one of its source, so
+    whole sources stay on target. Long runs are settled in parts.
     """
-    taken = mix_sources(docs).where("taken > 0").select(
-        "doc_id",
-        F.floor(F.col("taken") / F.col("size") + F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) / (1 << 20))
-        .cast("int")
-        .alias("_times"),
+    mixed = mix_sources(docs).where("taken > 0")
+    counts = mixed.groupBy("source_number").agg(F.count("*").alias("_docs"))  # one row per source
+    order = Window.partitionBy("source_number", "_part").orderBy("size", "doc_id")
+    reads = F.sum(F.col("taken") / F.col("size"))
+    taken = (
+        mixed.join(F.broadcast(counts), "source_number")
+        .withColumn("_part", F.pmod(F.xxhash64("doc_id"), 1 + F.floor(F.col("_docs") / PART_DOCS)))
+        .withColumn("_until", F.floor(reads.over(order.rowsBetween(Window.unboundedPreceding, 0)) + 0.5))
+        .select("doc_id", (F.col("_until") - F.lag("_until", 1, 0).over(order)).cast("int").alias("_times"))
     )
     return (
         docs.join(taken.where("_times > 0"), "doc_id")
