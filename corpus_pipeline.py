@@ -4,6 +4,11 @@
 before it kept and returns a DataFrame; all but the last return documents with
 their columns unchanged. ``run`` applies them, writing every result to the
 session's shared folder, so that a later step starts from stored rows.
+
+Defined cases: texts that are null or hold no letter are in no language and go in
+the first step. If no document has a language label, no language can be told and
+all go. Further columns are passed on up to the last step. An empty table gives an
+empty result.
 """
 
 from __future__ import annotations
