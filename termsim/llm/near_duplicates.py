@@ -13,14 +13,13 @@ agree on a coordinate with probability equal to their similarity.
 
 Bands of coordinates bring likely pairs together, which are then checked exactly
 on the texts; classes are the connected components of the pairs that hold. Two
-texts at the limit of 0.8 share a band with a probability above 0.9999. Each
-round compares all documents of a band's bucket with a few pivots, those that
-meet most others first. Linked documents take over the pivot's class; pairs
-already in one class need no check, so a group around one original is settled by
-few pivots. In the first round, a document meets one pivot of all its buckets.
-Later rounds take more and more pivots and end when no bucket has an unchecked
-pair of different classes. Only buckets full of documents that are alike but no
-near copies need a check of every pair.
+texts at the limit of 0.8 share a band with a probability above 0.9999. First,
+every document is compared with one pivot: of all documents in its buckets, the
+one that meets most others. Linked documents take over the pivot's class, which
+settles a group around one original. Buckets that still hold several classes are
+then compared whole, inside tasks that report only links between classes. A
+large bucket is dealt to many tasks in blocks; blocks of its largest class meet
+the rest but not each other.
 
 Defined cases: texts that are null or hold no word are in classes of their own.
 Documents whose words are all equal are copies. Rows that repeat an id are one
@@ -53,7 +52,7 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS = 32
 BAND_ROWS = 6
-CLASS = "struct<mates: long, doc: long>"
+BLOCK_UNITS = 1 << 18
 
 
 def dart_signatures(units: np.ndarray, row: np.ndarray, rows: int, size: int) -> np.ndarray:
@@ -158,77 +157,127 @@ def _similarities(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             at = np.minimum(np.searchsorted(a, b), len(a) - 1)
             shared = int((a[at] == b).sum())
             found[i] = shared / (len(a) + len(b) - shared)
-        yield pa.RecordBatch.from_arrays(
-            [batch.column(i) for i in (0, 1, 4, 5)] + [pa.array(found)], names=["a", "b", "low", "high", "similarity"]
-        )
+        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(found)], names=["a", "b", "similarity"])
+
+
+def group_links(
+    shingles: list[np.ndarray], label: np.ndarray, asking: np.ndarray, asked: np.ndarray, similarity: float
+) -> list[tuple[int, int]]:
+    """Links that join the classes of a group: at most one less than it has classes.
+
+    ``shingles`` holds each text's hashed units of weight and ``label`` its class.
+    Texts that are ``asking`` are compared with all ``asked`` ones of other classes.
+    """
+    weight = np.array([len(s) for s in shingles])
+    start = np.cumsum(weight) - weight
+    values, unit = np.unique(np.concatenate(shingles), return_inverse=True)
+    held = np.zeros(len(values), bool)
+    label, links = label.copy(), []
+    for i in np.flatnonzero(asking):
+        if (label == label[0]).all():
+            break
+        own = unit[start[i] : start[i] + weight[i]]
+        held[own] = True
+        shared = np.add.reduceat(held[unit], start, dtype=np.int64)
+        held[own] = False
+        near = asked & (label != label[i]) & (shared / (weight + weight[i] - shared) >= similarity)
+        joined, first = np.unique(label[near], return_index=True)
+        links += [(int(i), int(j)) for j in np.flatnonzero(near)[first]]
+        label[np.isin(label, joined)] = label[i]
+    return links
+
+
+def _pivot_links(members: DataFrame, shingles: DataFrame, similarity: float) -> DataFrame:
+    """Near copies among documents and the most connected document of all their buckets.
+
+    The result has ``a``, the document, and ``b``, the one it was compared with.
+    """
+    pivots = members.groupBy("band", "key").agg(
+        F.max_by(F.struct("mates", "doc", "weight"), F.struct("mates", "doc")).alias("pivot")
+    )
+    # The lighter text bounds the shared weight, the heavier one the joint weight.
+    lighter, heavier = F.least("weight", "pivot.weight"), F.greatest("weight", "pivot.weight")
+    pairs = (
+        members.join(pivots.hint("merge"), ["band", "key"])
+        .where((F.col("doc") != F.col("pivot.doc")) & (lighter / heavier >= similarity))
+        .groupBy(F.col("doc").alias("a"))
+        .agg(F.max("pivot").alias("pivot"))
+        .select("a", F.col("pivot.doc").alias("b"))
+    )
+    left = shingles.select(F.col("doc").alias("a"), F.col("shingles").alias("left"))
+    right = shingles.select(F.col("doc").alias("b"), F.col("shingles").alias("right"))
+    return (
+        pairs.join(left.hint("merge"), "a")
+        .join(right.hint("merge"), "b")
+        .select("a", "b", "left", "right")
+        .mapInArrow(_similarities, "a long, b long, similarity double")
+        .where(F.col("similarity") >= similarity)
+        .select("a", "b")
+        .checkpoint()
+    )
 
 
-def _bucket_links(members: DataFrame, shingles: DataFrame, similarity: float) -> DataFrame | None:
+def _bucket_links(members: DataFrame, shingles: DataFrame, similarity: float, block_units: int) -> DataFrame:
     """Find near copies among documents that share a bucket, enough to connect each class.
 
     ``members`` has ``band``, ``key``, ``doc``, its ``weight`` and ``mates``, how
     many documents it meets; the result has ``a`` and ``b``.
     """
-    left = shingles.select(F.col("doc").alias("a"), F.col("shingles").alias("left"))
-    right = shingles.select(F.col("doc").alias("b"), F.col("shingles").alias("right"))
-    links = checked = None
-    # Every small broadcast would take up memory of the driver, so joins merge.
-    # Classes are named after the member that meets most others.
-    members = members.withColumn("class", F.struct("mates", "doc"))
-    pivots_wanted = 1
-    while True:
-        mixed = members.groupBy("band", "key").agg(F.min("class").alias("low"), F.max("class").alias("high"))
-        members = members.join(mixed.where("low < high").select("band", "key").hint("merge"), ["band", "key"]).checkpoint()
-        if members.isEmpty():
-            return links
-        pivots = (
-            members.groupBy("band", "key", F.pmod(F.xxhash64(F.lit(pivots_wanted), "doc"), F.lit(pivots_wanted)))
-            .agg(F.max_by(F.struct("doc", "weight", "class"), F.struct("mates", "doc")).alias("pivot"))
-            .select("band", "key", "pivot")
-        )
-        # The lighter text bounds the shared weight, the heavier one the joint weight.
-        lighter, heavier = F.least("weight", "pivot.weight"), F.greatest("weight", "pivot.weight")
-        meetings = members.join(pivots.hint("merge"), ["band", "key"]).where(
-            (F.col("class") != F.col("pivot.class")) & (lighter / heavier >= similarity)
-        )
-        if links is None:
-            # At first a document meets only the best pivot of all its buckets, which settles most.
-            best = F.max_by(F.struct("class", "pivot"), "pivot.class").alias("best")
-            meetings = meetings.groupBy("doc").agg(best).select("doc", "best.*")
-        pairs = meetings.select(
-            F.least("doc", "pivot.doc").alias("a"),
-            F.greatest("doc", "pivot.doc").alias("b"),
-            F.least("class", "pivot.class").alias("low"),
-            F.greatest("class", "pivot.class").alias("high"),
-        ).dropDuplicates(["a", "b"])
-        pairs = (pairs if checked is None else pairs.join(checked.hint("merge"), ["a", "b"], "left_anti")).checkpoint()
-        checked = pairs.select("a", "b") if checked is None else checked.union(pairs.select("a", "b"))
-        near = (
-            pairs.join(left, "a")
-            .join(right, "b")
-            .select("a", "b", "left", "right", "low", "high")
-            .mapInArrow(_similarities, f"a long, b long, low {CLASS}, high {CLASS}, similarity double")
-            .where(F.col("similarity") >= similarity)
-            .select("a", "b", "low", "high")
-            .checkpoint()
-        )
-        # Linked classes join the one named highest, and what that one joins itself.
-        joined = near.groupBy(F.col("low").alias("class")).agg(F.max("high").alias("high"))
-        onward = joined.select(F.col("class").alias("high"), F.col("high").alias("next"))
-        joined = joined.join(onward.hint("merge"), "high", "left").select("class", F.coalesce("next", "high").alias("joins"))
-        if links is None:
-            links = near.select("a", "b")
-        else:
-            links = links.union(near.select("a", "b"))
-            # A pivot has now met its whole bucket.
-            met = pivots.select("band", "key", F.col("pivot.doc").alias("doc"))
-            members = members.join(met.hint("merge"), ["band", "key", "doc"], "left_anti")
-            pivots_wanted *= 16
-        members = (
-            members.join(joined.hint("merge"), "class", "left")
-            .withColumn("class", F.coalesce("joins", "class"))
-            .drop("joins")
+    links = _pivot_links(members, shingles, similarity)
+    # A document takes its pivot's class, and a pivot that of its own pivot.
+    onward = links.select(F.col("a").alias("b"), F.col("b").alias("next"))
+    joined = links.join(onward.hint("merge"), "b", "left").select(F.col("a").alias("doc"), F.coalesce("next", "b").alias("joins"))
+    members = (
+        members.join(joined.hint("merge"), "doc", "left")
+        .select("band", "key", "doc", "weight", F.coalesce("joins", "doc").alias("class"))
+        .checkpoint()
+    )
+    # Blocks of a bucket's largest class never meet each other, only the rest.
+    classes = members.groupBy("band", "key", "class").agg(F.sum("weight").alias("units"))
+    blocks = lambda units: (1 + F.floor(units / block_units)).cast("int")
+    mixed = (
+        classes.groupBy("band", "key")
+        .agg(F.count("*").alias("classes"), F.max(F.struct("units", "class")).alias("most"), F.sum("units").alias("units"))
+        .where("classes > 1")
+        .select(
+            "band",
+            "key",
+            F.col("most.class").alias("largest"),
+            blocks(F.col("most.units")).alias("large_blocks"),
+            blocks(F.col("units") - F.col("most.units")).alias("blocks"),
         )
+    )
+    rest = F.col("class") != F.col("largest")
+    numbers = lambda count: F.sequence(F.lit(0), F.col(count) - 1)
+    meeting = lambda large, a, b, asking: F.struct(
+        F.lit(large).alias("large"), a.alias("one"), b.alias("two"), asking.alias("asking")
+    )
+    block = F.col("block")
+    with_large = F.transform(numbers("large_blocks"), lambda i: meeting(True, i, block, F.lit(True)))
+    with_rest = F.transform(
+        F.filter(numbers("blocks"), lambda i: i != block),
+        lambda i: meeting(False, F.least(i, block), F.greatest(i, block), i < block),
+    )
+    of_large = F.transform(numbers("blocks"), lambda i: meeting(True, block, i, F.lit(False)))
+    sent = (
+        members.join(mixed.hint("merge"), ["band", "key"])
+        .withColumn("block", F.pmod(F.xxhash64("doc"), F.when(rest, F.col("blocks")).otherwise(F.col("large_blocks"))).cast("int"))
+        .withColumn("meeting", F.explode(F.when(rest, F.concat(with_large, with_rest)).otherwise(of_large)))
+        .select("band", "key", "doc", "class", "meeting.*")
+        .join(shingles.hint("merge"), "doc")
+    )
+
+    def meet(group: pa.Table) -> pa.Table:
+        doc = group["doc"].to_numpy()
+        asking = group["asking"].to_numpy()
+        # Documents outside the largest class also meet their own block, once.
+        inside = group["large"][0].as_py() and group["one"][0].as_py() == 0
+        units = [np.frombuffer(s.as_buffer(), np.uint64) for s in group["shingles"]]
+        found = group_links(units, group["class"].to_numpy(), asking, ~asking | inside, similarity)
+        a, b = np.array(found, np.int64).reshape(-1, 2).T
+        return pa.table({"a": doc[a], "b": doc[b]})
+
+    return links.union(sent.groupBy("band", "key", "large", "one", "two").applyInArrow(meet, "a long, b long"))
 
 
 def near_duplicates(
@@ -238,11 +287,13 @@ def near_duplicates(
     similarity: float = SIMILARITY,
     bands: int = BANDS,
     band_rows: int = BAND_ROWS,
+    block_units: int = BLOCK_UNITS,
 ) -> DataFrame:
     """Class every document with its near copies.
 
     Returns one row per document: the id, ``class_id`` (the smallest id of its
-    class) and ``kept`` (true for that one document).
+    class) and ``kept`` (true for that one document). A task compares texts of
+    about twice ``block_units`` shingles at once.
     """
     checkpoint_root(docs.sparkSession)
     texts = docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).alias("text"))
@@ -267,9 +318,7 @@ def near_duplicates(
         .dropDuplicates(["doc"])
         .checkpoint()
     )
-    links = _bucket_links(members.drop("size").join(involved, "doc"), shingles, similarity)
-    if links is None:
-        links = involved.select(F.col("doc").alias("a"), F.col("doc").alias("b"))
+    links = _bucket_links(members.drop("size").join(involved.hint("merge"), "doc"), shingles, similarity, block_units)
     classes = connected_components(links)
     first = copies.join(
         classes.withColumnRenamed("node", "first_doc"), "first_doc", "left"
