@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from termsim.operators.clustering import term_clusters
+from termsim.operators.clustering import hashed_term_vectors, term_clusters
 
 # A made-up corpus: two groups of genes that always occur together, and
 # filler words so that no entity occurs in every document.
@@ -39,3 +39,13 @@ def test_clusters_cover_the_entity_vocabulary(spark):
     clusters = term_clusters(lines, k=50)
     assert clusters.count() == entity_term_inventory(lines).count()
     assert clusters.agg(F.countDistinct("cluster")).first()[0] <= 50
+
+
+def test_terms_without_common_documents_stay_apart_in_few_buckets(spark):
+    # Made-up lines: far more documents than buckets.
+    term = F.when(F.col("id") < 3000, "gene_a_gene gene_b_gene").otherwise("dis_c_dis")
+    lines = spark.range(6000).select(F.concat(F.lit("d"), "id", F.lit(" x "), term).alias("value"))
+    v = {r.term: r.features for r in hashed_term_vectors(lines, buckets=1024).collect()}
+    cosine = lambda a, b: v[a].dot(v[b]) / (v[a].norm(2) * v[b].norm(2))
+    assert abs(cosine("gene_a_gene", "dis_c_dis")) < 0.15
+    assert cosine("gene_a_gene", "gene_b_gene") > 0.999
