@@ -3,10 +3,12 @@
 Vectors are scaled to length one, where a cosine bound is a bound on distance.
 They are kept in cover trees: nested levels of centres, each level with half the
 radius of the one above, and every point within that radius of its centre. Two
-trees are walked together from the top. A pair of nodes is dropped as soon as
-the distance of its centres, less what both nodes reach, exceeds the bound;
-only the pairs that stay are opened, and single vectors are compared last, in
-double precision. The result is exact.
+trees are walked together from the top. A pair of nodes is too far apart if the
+distance of its centres, less what both nodes reach, exceeds the bound. A node
+too far from all nodes of the other tree is dropped with all its vectors; those
+left at the last level are compared with each other in double precision. The
+result is exact. Vectors spread evenly over many dimensions leave little to drop,
+and the work then grows with the square of their number.
 
 The top level is fitted on a bounded sample and deals all vectors out to nodes.
 A node with many vectors is stored as several trees, so no task ever holds a
