@@ -1,18 +1,14 @@
 """Link vectors whose cosine similarity is at least 0.95.
 
 Vectors are scaled to length one, where a cosine bound is a bound on distance.
-They are kept in cover trees: nested levels of centres, each level with half the
-radius of the one above, and every point within that radius of its centre. Two
-trees are walked together from the top. A pair of nodes is too far apart if the
-distance of its centres, less what both nodes reach, exceeds the bound. A node
-too far from all nodes of the other tree is dropped with all its vectors; those
-left at the last level are compared with each other in double precision. The
-result is exact. Vectors spread evenly over many dimensions leave little to drop,
-and the work then grows with the square of their number.
-
-The top level is fitted on a bounded sample and deals all vectors out to nodes.
-A node with many vectors is stored as several trees, so no task ever holds a
-whole node, and pairs of top nodes too far apart never meet.
+They hang below a few spread-out centres, fitted on a bounded sample. A node
+with many vectors is stored as several trees, so no task ever holds a whole
+node, and two nodes too far apart never meet.
+
+Two trees that meet are compared by matrix products, a block of rows at a time.
+Products in single precision, with room for their rounding, drop almost all
+pairs; double precision decides on the rest. The result is exact. The products
+grow with the square of the number of vectors that no centre keeps apart.
 
 Each pair of trees reports counts and the edges of a spanning forest, never
 all its links, so a dense group costs rows in proportion to its size.
@@ -23,10 +19,14 @@ link with nothing, nor do vectors of different lengths. Equal vectors link.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from termsim.llm.components import connected_components
 from termsim.sources.shared import checkpoint_root
@@ -34,8 +34,8 @@ from termsim.sources.shared import checkpoint_root
 COSINE = 0.95
 TOP_NODES = 16
 SAMPLE_VECTORS = 512
-TREE_VECTORS = 4096
-TREE_RADII = (1.0, 0.5, 0.25)
+TREE_VECTORS = 16384
+BLOCK_ROWS = 512
 
 
 def top_centres(sample: np.ndarray, nodes: int) -> np.ndarray:
@@ -52,63 +52,31 @@ def _distance(cosine: np.ndarray) -> np.ndarray:
     return np.sqrt(np.maximum(2 - 2 * cosine, 0))
 
 
-def cover_tree(points: np.ndarray) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Levels from coarse to fine, each with its centres, their reach and each point's node.
+def block_links(left: np.ndarray, right: np.ndarray, cosine: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Positions of all linked pairs between two sets of unit vectors, by blocks of rows."""
+    rough_left, rough_right = left.astype(np.float32), right.astype(np.float32).T
+    rough = np.float32(cosine - (left.shape[1] + 8) * np.finfo(np.float32).eps)
+    for start in range(0, len(left), BLOCK_ROWS):
+        near = rough_left[start : start + BLOCK_ROWS] @ rough_right >= rough
+        rows, columns = np.divmod(np.flatnonzero(near), len(right))
+        if len(rows):
+            rows, columns = np.unique(rows) + start, np.unique(columns)
+            a, b = np.nonzero(left[rows] @ right[columns].T >= cosine)
+            yield rows[a], columns[b]
 
-    A centre of one level is a centre of all finer ones, and a point's node is
-    looked for below its node of the level above.
-    """
-    levels = []
-    parent = np.zeros(len(points), np.int64)
-    for radius in TREE_RADII:
-        node = np.full(len(points), -1)
-        centres: list[int] = []
-        order = np.argsort(parent, kind="stable")
-        for group in np.split(order, np.flatnonzero(np.diff(parent[order])) + 1):
-            left = group
-            while len(left):
-                centre = left[0]
-                near = points[left] @ points[centre] >= 1 - radius**2 / 2
-                near[0] = True
-                node[left[near]] = len(centres)
-                centres.append(int(centre))
-                left = left[~near]
-        at = np.array(centres)
-        own = _distance(np.einsum("ij,ij->i", points, points[at[node]]))
-        reach = np.zeros(len(at))
-        np.maximum.at(reach, node, own)
-        levels.append((at, reach, node))
-        parent = node
-    return levels
-
-
-def tree_links(left: np.ndarray, right: np.ndarray, cosine: float) -> tuple[np.ndarray, np.ndarray]:
-    """Positions of all linked pairs between the vectors of two trees."""
-    bound = float(np.sqrt(2 - 2 * cosine)) + 1e-9
-    trees = cover_tree(left), cover_tree(right)
-    rows, columns = np.arange(len(left)), np.arange(len(right))
-    for (a, reach_a, node_a), (b, reach_b, node_b) in zip(*trees, strict=True):
-        open_a, open_b = np.unique(node_a[rows]), np.unique(node_b[columns])
-        gap = _distance(left[a[open_a]] @ right[b[open_b]].T)
-        near = gap <= bound + reach_a[open_a][:, None] + reach_b[open_b]
-        rows = rows[np.isin(node_a[rows], open_a[near.any(axis=1)])]
-        columns = columns[np.isin(node_b[columns], open_b[near.any(axis=0)])]
-        if not len(rows) or not len(columns):
-            return np.zeros(0, np.int64), np.zeros(0, np.int64)
-    found_a, found_b = np.nonzero(left[rows] @ right[columns].T >= cosine)
-    return rows[found_a], columns[found_b]
-
-
-def _forest(ids: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """The smallest id that each position reaches over the links."""
-    label = ids.copy()
+
+def _join_groups(group: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The first position of each position's group, once the links ``a`` to ``b`` are added."""
+    a, b = group[a], group[b]
+    label = np.arange(len(group))
     while True:
-        before = label.copy()
-        low = np.minimum(label[a], label[b])
-        np.minimum.at(label, a, low)
-        np.minimum.at(label, b, low)
-        if (label == before).all():
-            return label
+        apart = label[a] != label[b]
+        if not apart.any():
+            return label[group]
+        a, b = label[a[apart]], label[b[apart]]
+        np.minimum.at(label, np.maximum(a, b), np.minimum(a, b))
+        while (label[label] != label).any():
+            label = label[label]
 
 
 def link_vectors(
@@ -128,8 +96,11 @@ def link_vectors(
     values = F.col(vector_col).cast("array<double>")
     sound = F.forall(values, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     usable = sound & F.exists(values, lambda x: x != 0)
-    rows = vectors.select(F.col(id_col).cast("long").alias("id"), values.alias("v"), F.size(values).alias("dim"))
-    good = vectors.where(usable).select(F.col(id_col).cast("long").alias("id"), values.alias("v"), F.size(values).alias("dim"))
+    rows = vectors.select(F.col(id_col).cast("long").alias("id"))
+    # Single-precision vectors travel as they are, in half the space.
+    single = vectors.schema[vector_col].dataType == T.ArrayType(T.FloatType())
+    sent_as = F.col(vector_col) if single else values
+    good = vectors.where(usable).select(F.col(id_col).cast("long").alias("id"), sent_as.alias("v"), F.size(values).alias("dim"))
     sample = good.orderBy(F.xxhash64("id"), "id").limit(SAMPLE_VECTORS).toPandas()
     if sample.empty:
         return rows.select(
@@ -172,30 +143,33 @@ def link_vectors(
     tree = F.pmod(F.xxhash64("id"), F.col("trees")).cast("int")
     own, partner = F.struct("node", "tree"), F.struct(F.col("other").alias("node"), F.col("peer").alias("tree"))
     sent = (
-        dealt.select("id", F.transform("v", lambda x: x).alias("v"), "dim", "node")
+        dealt.select("id", "v", "dim", "node")
         .join(F.broadcast(meetings), ["dim", "node"])  # at most top_nodes squared rows for each length
         .withColumn("tree", tree)
         .withColumn("peer", F.explode(F.sequence(F.lit(0), F.col("others") - 1)))
         .select("dim", F.least(own, partner).alias("a"), F.greatest(own, partner).alias("b"), (own <= partner).alias("first"), "id", "v")
     )
 
-    def meet(group: pd.DataFrame) -> pd.DataFrame:
-        first = group["first"].to_numpy()
-        ids, points = group["id"].to_numpy(), _unit(group["v"])
+    def meet(table: pa.Table) -> pa.Table:
+        table = table.sort_by("id")  # so that a group is named after its smallest id
+        first, ids = table["first"].to_numpy(), table["id"].to_numpy()
+        points = _scaled(table["v"].combine_chunks().flatten().to_numpy().reshape(len(ids), -1))
         alone = bool(first.all())  # a tree that meets itself is sent once
         one = np.flatnonzero(first)
         two = one if alone else np.flatnonzero(~first)
-        a, b = tree_links(points[one], points[two], cosine) if len(one) and len(two) else (one[:0], two[:0])
-        a, b = one[a], two[b]
-        if alone:
-            a, b = a[a != b], b[a != b]
-        degree = np.bincount(a, minlength=len(ids))
-        if not alone:
-            degree += np.bincount(b, minlength=len(ids))
+        degree, group = np.zeros(len(ids), np.int64), np.arange(len(ids))
+        for a, b in block_links(points[one], points[two], cosine) if len(one) and len(two) else ():
+            a, b = one[a], two[b]
+            if alone:
+                a, b = a[a != b], b[a != b]
+            else:
+                degree += np.bincount(b, minlength=len(ids))
+            degree += np.bincount(a, minlength=len(ids))
+            group = _join_groups(group, a, b)
         linked = degree > 0
-        return pd.DataFrame({"id": ids, "n": degree, "root": _forest(ids, a, b)})[linked]
+        return pa.table({"id": ids[linked], "n": degree[linked], "root": ids[group[linked]]})
 
-    found = sent.groupBy("dim", "a", "b").applyInPandas(meet, "id long, n long, root long").checkpoint()
+    found = sent.groupBy("dim", "a", "b").applyInArrow(meet, "id long, n long, root long").checkpoint()
     counts = found.groupBy("id").agg(F.sum("n").alias("n_links"))
     components = connected_components(found.select(F.col("id").alias("a"), F.col("root").alias("b")))
     component = F.coalesce("component", "id")
@@ -212,12 +186,16 @@ def link_vectors(
     )
 
 
-def _unit(vectors: pd.Series) -> np.ndarray:
-    points = np.stack(vectors.to_numpy()).astype(np.float64)
+def _scaled(points: np.ndarray) -> np.ndarray:
+    points = points.astype(np.float64)
     points /= np.abs(points).max(axis=1, keepdims=True)
     return points / np.linalg.norm(points, axis=1, keepdims=True)
 
 
+def _unit(vectors: pd.Series) -> np.ndarray:
+    return _scaled(np.stack(vectors.to_numpy()))
+
+
 def embedding_links(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Link all embeddings with a cosine of at least 0.95."""
     return link_vectors(spark.read.parquet(f"{tables_dir}/embeddings.parquet"))

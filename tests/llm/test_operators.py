@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import time
 import unicodedata
 from collections import Counter
 
@@ -21,7 +22,7 @@ from termsim.llm.sharding import first_map, rebalanced, shard_records
 from termsim.llm.texts import salted
 from termsim.llm.token_counts import symbols_left
 from termsim.llm.url_rules import judge_urls
-from termsim.llm.vector_links import link_vectors
+from termsim.llm.vector_links import block_links, link_vectors
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
@@ -123,6 +124,24 @@ def test_vector_links_match_all_pairs(spark):
     assert all(tuple(found[i])[1:] == (0, i, True) for i in range(900, 906))
 
 
+def test_scattered_vectors_are_linked_at_the_speed_of_a_product(spark):
+    draw = np.random.default_rng(6)
+    points = draw.normal(size=(12000, 64))
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    near = points[:40] + draw.normal(scale=0.02, size=(40, 64))
+    begun = time.process_time()
+    found = [np.stack(pair) for pair in block_links(points, near, 0.95)]
+    list(block_links(points, points, 0.95))
+    assert time.process_time() - begun < 30
+    assert {tuple(p) for f in found for p in f.T} == {(i, i) for i in range(40)}
+
+
+def test_single_precision_vectors_link_as_stored(spark):
+    rows = [(1, [1.0, 0.1]), (2, [2.0, 0.2]), (3, [0.0, 1.0]), (4, [1.0, 0.3])]
+    found = by_id(link_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<float>")))
+    assert [tuple(found[i]) for i in range(1, 5)] == [(1, 2, 1, True), (2, 2, 1, False), (3, 0, 3, True), (4, 2, 1, False)]
+
+
 def test_languages(spark, odd_docs, no_docs):
     made_up = {"aa": "labo rati mono", "bb": "zwerk plitz schrum", "cc": "ngo uku wele"}
     rows = [(i, f"{t} {t[i % 7:]} {t[: i % 9]}", lang) for i in range(40) for lang, t in made_up.items()]
