@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termsim.operators.serving import label_pair_similarity
+from termsim.sources.shared import stored
 
 HELD_OUT_FOLDS = 5
 
@@ -38,7 +39,8 @@ def pair_features(pairs: DataFrame) -> DataFrame:
 
 def relatedness_classifier(lines: DataFrame, labels: DataFrame) -> DataFrame:
     """Every labelled pair with its features, fold, predicted probability and class."""
-    feats = pair_features(label_pair_similarity(lines, labels))
+    # Fitting and scoring both read the pairs, which take a pass over the corpus.
+    feats = pair_features(stored(label_pair_similarity(lines, labels), "labelled-pairs"))
     assembler = VectorAssembler(
         inputCols=["f_similarity", "f_log_shared", "f_no_vector"], outputCol="features"
     )
