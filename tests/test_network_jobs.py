@@ -65,6 +65,15 @@ def test_all_similar_pairs_are_found(spark):
         assert {tuple(r) for r in neighbours.similar_pairs(vectors, threshold).collect()} == expected
 
 
+def test_terms_that_share_many_documents_cost_one_product_each(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "SLICE_TERMS", 2)
+    rows = [(f"d{d}", number, 0.1, number != 3, number != 0) for d in range(50) for number in range(5)]
+    entries = spark.createDataFrame(rows, "doc_id string, number long, weight double, asked boolean, offered boolean")
+    found = {(r.a, r.b): (r.a_asks, r.b_asks, r.similarity) for r in neighbours.shared_scores(entries).collect()}
+    asks = lambda a, b: a != 3 and b != 0
+    assert found == {(a, b): (asks(a, b), asks(b, a), 0.5) for b in range(5) for a in range(b)}
+
+
 LANDED = "file_name string, line_no long, value string, arrived_at timestamp"
 
 

@@ -9,6 +9,7 @@ import pytest
 from landing_checks import assert_same_rows, data_root, duck, duck_rows, spark_rows
 
 from termsim.operators import release
+from termsim.operators.corpus import term_counts
 from termsim.operators.serving import query_parameters
 from termsim.plans import serving as S
 
@@ -72,3 +73,11 @@ def test_a_release_is_complete_or_not_there(spark, scratch_dir, monkeypatch):
     assert os.path.exists(os.path.join(halfway, "quarantine"))
     with pytest.raises(FileNotFoundError):
         release.read_release(spark, halfway)
+
+
+def test_only_named_terms_are_counted(spark):
+    lines = spark.createDataFrame([(f"d{i} word{i} asked asked",) for i in range(500)], "value string")
+    named = spark.createDataFrame([("asked",), (None,), ("absent",)], "term string")
+    counts = term_counts(lines, also=named)
+    assert counts.where("term = 'asked' AND term_count = 2").count() == 500
+    assert counts.where("term <> 'asked'").count() < 50
