@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import math
 import os
 
 from landing_checks import assert_same_rows, data_root, duck, duck_rows, spark_rows
 from pyspark.sql import functions as F
 
 from termsim.operators import incremental
-from termsim.operators.weights import tfidf
+from termsim.operators.weights import tfidf, tfidf_from_counts
 from termsim.plans import landing as L
 from termsim.plans import weighting as W
 from termsim.sources.lines import read_corpus_lines
@@ -40,3 +41,15 @@ def test_registered_job_equals_tfidf(spark):
         spark_rows(L.incremental_weights_update(spark, tables)),
         duck_rows(duck(tables), W.TFIDF_SQL),
     )
+
+
+def test_lengths_are_joined_once(spark):
+    counted = spark.createDataFrame(
+        [("d1", "a", 1, False), ("d1", "b", 3, False), ("d1", " ", 4, True), ("d2", "a", 2, False), ("d2", " ", 2, True)],
+        "doc_id string, term string, term_count long, is_length boolean",
+    )
+    weights = tfidf_from_counts(counted, spark.createDataFrame([(20,)], "n_docs long"))
+    assert {(r.term, r.doc_id): round(r.tfidf, 6) for r in weights.collect()} == {
+        ("a", "d1"): 0.25, ("b", "d1"): round(0.75 * math.log10(20), 6), ("a", "d2"): 1.0
+    }
+    assert weights._jdf.queryExecution().optimizedPlan().toString().count("Join Inner") == 2
