@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 import random
+import re
 
 import pytest
 from landing_checks import assert_same_rows, data_root, duck, duck_rows, spark_rows
@@ -74,6 +75,22 @@ def test_terms_that_share_many_documents_cost_one_product_each(spark, monkeypatc
     assert found == {(a, b): (asks(a, b), asks(b, a), 0.5) for b in range(5) for a in range(b)}
 
 
+def test_scores_are_summed_without_shuffling_pairs(spark):
+    rows = [(f"d{d}", number, 0.1, True, True) for d in range(5) for number in range(5)]
+    entries = spark.createDataFrame(rows, "doc_id string, number long, weight double, asked boolean, offered boolean")
+    plan = neighbours.shared_scores(entries)._jdf.queryExecution().executedPlan().toString()
+    keys = re.findall(r"hashpartitioning\((\w+)#", plan)
+    assert "block" in keys and not {"a", "b", "x", "y"} & set(keys)
+
+
+def test_blocks_and_slices_change_nothing(spark, monkeypatch):
+    lines = spark.createDataFrame([(v,) for v in crowded_lines(5)], "value string")
+    expected = spark_rows(neighbours.nearest_entities(lines))
+    monkeypatch.setattr(neighbours, "BLOCK_TERMS", 7)
+    monkeypatch.setattr(neighbours, "SLICE_TERMS", 20)
+    assert_same_rows(spark_rows(neighbours.nearest_entities(lines)), expected)
+
+
 LANDED = "file_name string, line_no long, value string, arrived_at timestamp"
 
 
