@@ -13,7 +13,7 @@ from landing_checks import data_root
 from pyspark.sql import functions as F
 
 from termsim.functions.text import is_entity
-from termsim.operators.corpus import corpus_size, parse_documents
+from termsim.operators.corpus import corpus_size, parse_documents, term_counts
 from termsim.operators.similarity import similar_terms
 from termsim.operators.weights import inverse_doc_frequency, term_frequency, tfidf
 from termsim.sources.lines import read_corpus_lines
@@ -131,6 +131,25 @@ def test_flagship_tokenizes_once_and_stays_in_the_jvm(spark):
     assert "CartesianProduct" not in plan
 
 
+def first_plan(df) -> str:
+    """The plan tree of a query before it runs, with the way rows are dealt out."""
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        df.explain()
+    return buf.getvalue()
+
+
+def test_lines_of_one_file_are_dealt_out_before_their_terms_are_counted(spark):
+    lines = lines_df(spark, [f"d{i % 50} a a b{i}" for i in range(100)]).coalesce(1)
+    counts = term_counts(lines)
+    got = {(r.doc_id, r.term): r.term_count for r in counts.collect()}
+    assert got == {(f"d{i % 50}", t): n for i in range(100) for t, n in (("a", 4), (f"b{i}", 1))}
+    # Explode and partial count stand above the exchange that deals out whole lines.
+    tasks = spark.conf.get("spark.sql.shuffle.partitions")
+    plan = first_plan(counts)
+    assert plan.index("Generate explode") < plan.index(f"Exchange RoundRobinPartitioning({tasks}), REPARTITION_BY_NUM")
+
+
 def test_filter_terms_keeps_entities_and_literal_query(spark):
     from termsim.operators.weights import filter_terms
 
